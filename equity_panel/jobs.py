@@ -18,6 +18,8 @@ from .functions.columns import month_label
 from .operators.calendar import nearest_open_days
 from .operators.dedupe import keep_last
 from .operators.returns import with_cumulative_return, with_daily_return
+from .operators import scaling as SC
+from .plans import features as FE
 from .plans import ingest as I
 from .plans import panel as P
 from .plans import refresh as R
@@ -259,3 +261,93 @@ def cumulative_return(spark: SparkSession, folder: str) -> DataFrame:
 
 def month_of(df: DataFrame) -> DataFrame:
     return df.withColumn("month", month_label("date"))
+
+
+# ---------------------------------------------------------------------------
+# Scaled features
+
+
+def _features_input(spark: SparkSession, folder: str) -> DataFrame:
+    return clean_panel(spark, folder)
+
+
+def scale_features(spark: SparkSession, folder: str) -> DataFrame:
+    """The clean panel with its eleven scaled feature columns appended."""
+    return FE.feature_table(_features_input(spark, folder))
+
+
+def _scaled(spark: SparkSession, folder: str, *outputs: str, **kw) -> DataFrame:
+    return FE.scaled_columns(_features_input(spark, folder), outputs, **kw)
+
+
+def close_scaled(spark: SparkSession, folder: str) -> DataFrame:
+    """Closes scaled to 0..1 within each ticker's history."""
+    return _scaled(spark, folder, "close_scaled")
+
+
+def market_cap_sector_scaled(spark: SparkSession, folder: str) -> DataFrame:
+    """Log market caps scaled to 0..1 within each sector."""
+    return _scaled(spark, folder, "market_cap_sector_scaled")
+
+
+def market_cap_scaled(spark: SparkSession, folder: str) -> DataFrame:
+    """Log market caps scaled to 0..1 across the market."""
+    return _scaled(spark, folder, "market_cap_scaled")
+
+
+def volume_scaled(spark: SparkSession, folder: str) -> DataFrame:
+    """Log volumes robust-scaled across the market with exact quartiles."""
+    return _scaled(spark, folder, "volume_scaled")
+
+
+def traded_value_scaled(spark: SparkSession, folder: str) -> DataFrame:
+    """Log traded values scaled to 0..1 within each ticker's history."""
+    return _scaled(spark, folder, "traded_value_scaled")
+
+
+def per_eps_sector_scaled(spark: SparkSession, folder: str) -> DataFrame:
+    """Price/earnings and earnings per share robust-scaled within sectors."""
+    return _scaled(spark, folder, "per_sector_scaled", "eps_sector_scaled")
+
+
+def pbr_bps_ticker_scaled(spark: SparkSession, folder: str) -> DataFrame:
+    """Price/book robust-scaled and book value standardised within each ticker."""
+    return _scaled(spark, folder, "pbr_sector_scaled", "bps_sector_scaled")
+
+
+def dividend_scaled(spark: SparkSession, folder: str) -> DataFrame:
+    """Dividend yield and dividend per share scaled to 0..1 across the market."""
+    return _scaled(spark, folder, "div_yield_scaled", "dps_scaled")
+
+
+def approx_volume_scaled(spark: SparkSession, folder: str) -> DataFrame:
+    """Log volumes robust-scaled across the market with approximate quartiles."""
+    return _scaled(spark, folder, "volume_scaled", quantiles="approx")
+
+
+def approx_sector_robust_scaled(spark: SparkSession, folder: str) -> DataFrame:
+    """Sector robust scaling with approximate quartiles for sectors over 10,000 values."""
+    return _scaled(spark, folder, "per_sector_scaled", "eps_sector_scaled",
+                   approx_above=10_000)
+
+
+def scale_features_prose_variant(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-ticker robust volume and traded value, sector z-scores of PER and EPS,
+    sector min-max of dividends."""
+    return FE.scaled_columns(_features_input(spark, folder),
+                             [s.output for s in SC.PROSE_SCALERS], scalers=SC.PROSE_SCALERS)
+
+
+def scaler_fit_parameters(spark: SparkSession, folder: str) -> DataFrame:
+    """Fitted statistics of the eleven default scalers per group."""
+    return FE.fit_parameters(_features_input(spark, folder))
+
+
+def model_input_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Each feature row's eleven scaled values packed into one array."""
+    return FE.feature_vectors(scale_features(spark, folder))
+
+
+def model_input_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Per ticker and day, the feature vectors of its last twenty trading rows."""
+    return FE.feature_sequences(model_input_vectors(spark, folder))

@@ -1,0 +1,33 @@
+"""Joining a small side: broadcast only after its size has been checked."""
+
+from __future__ import annotations
+
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
+    """`df` marked for broadcast if it has at most `max_rows` rows, else as is.
+
+    The side is persisted and counted first, so the check costs no second
+    computation. Beyond the limit the join falls back to a shuffle join, which
+    adaptive execution can still split on skewed keys.
+    """
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    if kept.count() <= max_rows:
+        return F.broadcast(kept)
+    return kept
+
+
+def with_one_row(df: DataFrame, row: DataFrame) -> DataFrame:
+    """Appends the columns of a one-row aggregate to every row of `df`.
+
+    A one-row table has a proven size, so it is broadcast and joined on a
+    constant key.
+    """
+    return (
+        df.withColumn("_one", F.lit(1))
+        .join(F.broadcast(row.withColumn("_one", F.lit(1))), "_one", "left")
+        .drop("_one")
+    )

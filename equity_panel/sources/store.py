@@ -162,3 +162,16 @@ def replace_store(spark: SparkSession, rows: DataFrame, store: str, schema: T.St
     staged_df = spark.read.schema(_with_month_schema(schema)).parquet(staged)
     staged_df.write.mode("overwrite").partitionBy("month").parquet(store)
     return spark.read.schema(_with_month_schema(schema)).parquet(store).count()
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Writes `df` as Parquet to a fresh scratch folder and reads it back.
+
+    Cuts the lineage of a plan that is read several times (such as the panel
+    feeding the scalers), and keeps later scans columnar and pruned. The copy
+    sits in the shared checkpoint folder, so losing an executor loses nothing.
+    """
+    spark = df.sparkSession
+    path = new_scratch(spark, label)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

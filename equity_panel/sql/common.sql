@@ -124,3 +124,55 @@ SELECT c.month, c.ticker,
        CASE WHEN p.close <> 0 THEN c.close::DOUBLE / p.close - 1 END AS monthly_return
 FROM cross_section c
 LEFT JOIN cross_section p ON p.ticker = c.ticker AND p.month = (c.month - INTERVAL 1 MONTH)::DATE
+
+-- block: feature_inputs needs: clean
+SELECT *,
+       CASE WHEN market_cap > -1 THEN ln(1 + market_cap) END AS l_mcap,
+       CASE WHEN volume > -1 THEN ln(1 + volume) END AS l_vol,
+       CASE WHEN traded_value > -1 THEN ln(1 + traded_value) END AS l_tv
+FROM clean
+
+-- block: ticker_fit needs: feature_inputs
+SELECT ticker,
+       min(close) AS close_min, max(close) AS close_max,
+       min(l_tv) AS tv_min, max(l_tv) AS tv_max,
+       quantile_cont(pbr, 0.25) AS pbr_q25, quantile_cont(pbr, 0.5) AS pbr_q50,
+       quantile_cont(pbr, 0.75) AS pbr_q75,
+       avg(bps) AS bps_mean, stddev_pop(bps) AS bps_sd
+FROM feature_inputs GROUP BY ticker
+
+-- block: sector_fit needs: feature_inputs
+SELECT sector,
+       min(l_mcap) AS mcap_min, max(l_mcap) AS mcap_max,
+       quantile_cont(per, 0.25) AS per_q25, quantile_cont(per, 0.5) AS per_q50,
+       quantile_cont(per, 0.75) AS per_q75,
+       quantile_cont(eps, 0.25) AS eps_q25, quantile_cont(eps, 0.5) AS eps_q50,
+       quantile_cont(eps, 0.75) AS eps_q75
+FROM feature_inputs WHERE sector IS NOT NULL GROUP BY sector
+
+-- block: market_fit needs: feature_inputs
+SELECT min(l_mcap) AS mcap_min, max(l_mcap) AS mcap_max,
+       quantile_cont(l_vol, 0.25) AS vol_q25, quantile_cont(l_vol, 0.5) AS vol_q50,
+       quantile_cont(l_vol, 0.75) AS vol_q75,
+       min(div_yield) AS div_min, max(div_yield) AS div_max,
+       min(dps) AS dps_min, max(dps) AS dps_max
+FROM feature_inputs
+
+-- block: features needs: feature_inputs, ticker_fit, sector_fit, market_fit
+SELECT f.date, f.ticker, f.name, f.sector, f.close, f.return_pct, f.market_cap, f.volume,
+       f.traded_value, f.bps, f.per, f.pbr, f.eps, f.div_yield, f.dps,
+       (f.close - t.close_min) / (CASE WHEN t.close_max - t.close_min < 2.220446049250313e-15 THEN 1 ELSE t.close_max - t.close_min END) AS close_scaled,
+       (f.l_mcap - s.mcap_min) / (CASE WHEN s.mcap_max - s.mcap_min < 2.220446049250313e-15 THEN 1 ELSE s.mcap_max - s.mcap_min END) AS market_cap_sector_scaled,
+       (f.l_mcap - m.mcap_min) / (CASE WHEN m.mcap_max - m.mcap_min < 2.220446049250313e-15 THEN 1 ELSE m.mcap_max - m.mcap_min END) AS market_cap_scaled,
+       (f.l_vol - m.vol_q50) / (CASE WHEN m.vol_q75 - m.vol_q25 < 2.220446049250313e-15 THEN 1 ELSE m.vol_q75 - m.vol_q25 END) AS volume_scaled,
+       (f.l_tv - t.tv_min) / (CASE WHEN t.tv_max - t.tv_min < 2.220446049250313e-15 THEN 1 ELSE t.tv_max - t.tv_min END) AS traded_value_scaled,
+       (f.per - s.per_q50) / (CASE WHEN s.per_q75 - s.per_q25 < 2.220446049250313e-15 THEN 1 ELSE s.per_q75 - s.per_q25 END) AS per_sector_scaled,
+       (f.eps - s.eps_q50) / (CASE WHEN s.eps_q75 - s.eps_q25 < 2.220446049250313e-15 THEN 1 ELSE s.eps_q75 - s.eps_q25 END) AS eps_sector_scaled,
+       (f.pbr - t.pbr_q50) / (CASE WHEN t.pbr_q75 - t.pbr_q25 < 2.220446049250313e-15 THEN 1 ELSE t.pbr_q75 - t.pbr_q25 END) AS pbr_sector_scaled,
+       (f.bps - t.bps_mean) / (CASE WHEN t.bps_sd < 2.220446049250313e-15 THEN 1 ELSE t.bps_sd END) AS bps_sector_scaled,
+       (f.div_yield - m.div_min) / (CASE WHEN m.div_max - m.div_min < 2.220446049250313e-15 THEN 1 ELSE m.div_max - m.div_min END) AS div_yield_scaled,
+       (f.dps - m.dps_min) / (CASE WHEN m.dps_max - m.dps_min < 2.220446049250313e-15 THEN 1 ELSE m.dps_max - m.dps_min END) AS dps_scaled
+FROM feature_inputs f
+LEFT JOIN ticker_fit t ON f.ticker = t.ticker
+LEFT JOIN sector_fit s ON f.sector = s.sector
+CROSS JOIN market_fit m
