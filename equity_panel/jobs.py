@@ -19,13 +19,17 @@ from .operators.calendar import nearest_open_days
 from .operators.dedupe import keep_last
 from .operators.returns import with_cumulative_return, with_daily_return
 from .operators import scaling as SC
+from .plans import audits as A
+from .plans import factors as FA
 from .plans import features as FE
 from .plans import ingest as I
 from .plans import panel as P
+from .plans import quality as Q
 from .plans import refresh as R
 from .sources import landed as L
+from .sources import export as X
 from .sources import sheets
-from .sources.store import new_scratch, scan_store, scan_table, write_months
+from .sources.store import materialize, new_scratch, scan_store, scan_table, write_months
 
 # The evaluation day of the bundled defaults: the first day after the landed
 # history ends (the last landed trading day is 2024-12-30).
@@ -351,3 +355,177 @@ def model_input_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def model_input_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Per ticker and day, the feature vectors of its last twenty trading rows."""
     return FE.feature_sequences(model_input_vectors(spark, folder))
+
+
+# ---------------------------------------------------------------------------
+# Panel reports
+
+
+def null_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Missing values per ticker and column in the uncleaned panel, with totals."""
+    return Q.null_counts(build_panel(spark, folder))
+
+
+def top_null_tickers(spark: SparkSession, folder: str) -> DataFrame:
+    """The forty tickers with the most missing values in the uncleaned panel."""
+    return Q.top_null_tickers(null_counts(spark, folder))
+
+
+def panel_sorted(spark: SparkSession, folder: str) -> DataFrame:
+    """Every uncleaned panel row with its position by name, then date."""
+    return Q.panel_positions(build_panel(spark, folder))
+
+
+def panel_head(spark: SparkSession, folder: str) -> DataFrame:
+    """The first five uncleaned panel rows in panel order."""
+    return Q.panel_head(build_panel(spark, folder))
+
+
+HISTORY_TICKER = "950010"
+
+
+def ticker_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The clean daily history of the most traded ticker, with growth since day one."""
+    return Q.ticker_history(clean_panel(spark, folder), HISTORY_TICKER)
+
+
+def csv_export(spark: SparkSession, folder: str) -> DataFrame:
+    """The clean panel exported as CSV with a header, read back with the panel schema."""
+    target = new_scratch(spark, "panel-csv")
+    X.export_csv(clean_panel(spark, folder), target)
+    return X.read_exported_csv(spark, target)
+
+
+# ---------------------------------------------------------------------------
+# Data checks
+
+
+def price_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    """Trading days whose close refresh runs delivered with different values."""
+    src = sources(folder)
+    return A.price_restatements(L.price_bars(spark, src), L.fetch_requests(spark, src))
+
+
+def sector_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Tickers listed more than once in the sector sheet."""
+    return A.sector_duplicates(sheets.sector_sheet(spark, sources(folder)))
+
+
+def missing_sector_tickers(spark: SparkSession, folder: str) -> DataFrame:
+    """Tickers with stored prices and no sector sheet row."""
+    src = sources(folder)
+    return A.missing_sector_tickers(refresh_prices(spark, folder),
+                                    sheets.sector_sheet(spark, src),
+                                    L.ticker_universe(spark, src))
+
+
+def ticker_gap_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Open days in the refresh window on which a listed ticker has no stored price."""
+    src = sources(folder)
+    res = _refresh(spark, folder, "price")
+    tickers = L.ticker_universe(spark, src)
+    kospi = tickers.where(
+        (F.col("market") == MARKET)
+        & (F.col("delisted_on").isNull() | (F.col("delisted_on") > F.lit(AS_OF)))
+    )
+    return A.ticker_gap_days(res.table, kospi, L.market_days(spark, src),
+                             AS_OF - dt.timedelta(days=R.LOOKBACK_DAYS), res.end)
+
+
+def reload_failed_ranges(spark: SparkSession, folder: str) -> DataFrame:
+    """Failed requests whose window still lacks landed rows, with the open days missing."""
+    src = sources(folder)
+    keys = None
+    for name in R.DATASETS:
+        k = L.landed(spark, src, name).select(F.lit(name).alias("dataset"), "ticker",
+                                              "trade_date")
+        keys = k if keys is None else keys.unionByName(k)
+    return A.reload_failed_ranges(L.fetch_requests(spark, src), keys, L.market_days(spark, src),
+                                  L.ticker_universe(spark, src))
+
+
+def exclusion_list_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Exclusion entries against what the provider returns for fundamentals."""
+    src = sources(folder)
+    return A.exclusion_list_drift(I.exclusions(spark, src), L.fetch_requests(spark, src),
+                                  L.fundamentals_raw(spark, src), L.ticker_universe(spark, src))
+
+
+def closed_day_bars(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed bars stamped with a closed day or a day outside the calendar."""
+    src = sources(folder)
+    return A.closed_day_bars(L.price_bars(spark, src), L.market_days(spark, src))
+
+
+def arrival_lateness(spark: SparkSession, folder: str) -> DataFrame:
+    """Bars per days between trading day and arrival, live and refresh-run."""
+    src = sources(folder)
+    return A.arrival_lateness(L.price_bars(spark, src), L.fetch_requests(spark, src))
+
+
+# ---------------------------------------------------------------------------
+# Monthly factors
+
+
+def month_end_cross_section(spark: SparkSession, folder: str) -> DataFrame:
+    """Each ticker's last clean row of every month."""
+    return FA.month_end(clean_panel(spark, folder))
+
+
+def _cross_section(spark: SparkSession, folder: str) -> DataFrame:
+    return materialize(month_end_cross_section(spark, folder), "cross-section")
+
+
+def monthly_returns(spark: SparkSession, folder: str) -> DataFrame:
+    """Month-over-month returns from month-end closes."""
+    return FA.monthly_returns(_cross_section(spark, folder))
+
+
+def value_factor(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly cheapness ranks by positive price/book and price/earnings."""
+    return FA.value_ranks(_cross_section(spark, folder))
+
+
+def momentum_factor(spark: SparkSession, folder: str) -> DataFrame:
+    """Three- and six-month momentum from month-end closes."""
+    return FA.momentum(_cross_section(spark, folder))
+
+
+def quality_factor(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly return on equity, earnings growth and its stability, with a score."""
+    return FA.quality(_cross_section(spark, folder))
+
+
+def low_volatility_factor(spark: SparkSession, folder: str) -> DataFrame:
+    """Sample deviation of each ticker's last sixty daily returns."""
+    return FA.low_volatility(clean_panel(spark, folder))
+
+
+def size_factor(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly market-cap ranks, smallest first."""
+    return FA.size_ranks(_cross_section(spark, folder))
+
+
+def factor_quintile_returns(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean next-month return of five score buckets per factor and month."""
+    cross = _cross_section(spark, folder)
+    return FA.quintile_returns(cross, FA.monthly_returns(cross))
+
+
+def factor_long_short(spark: SparkSession, folder: str) -> DataFrame:
+    """Favoured minus opposite bucket per factor and month, compounded."""
+    return FA.long_short(factor_quintile_returns(spark, folder))
+
+
+def sector_factor_returns(spark: SparkSession, folder: str) -> DataFrame:
+    """The factor bucket analysis within each sector."""
+    panel = materialize(clean_panel(spark, folder), "clean-panel")
+    cross = materialize(FA.month_end(panel), "cross-section")
+    return FA.sector_quintile_returns(cross, FA.monthly_returns(cross), FA.ticker_sectors(panel))
+
+
+def sector_balanced_portfolio(spark: SparkSession, folder: str) -> DataFrame:
+    """Next-month return of an equal-sector, equal-stock portfolio."""
+    panel = materialize(clean_panel(spark, folder), "clean-panel")
+    cross = materialize(FA.month_end(panel), "cross-section")
+    return FA.sector_balanced(FA.monthly_returns(cross), FA.ticker_sectors(panel))
