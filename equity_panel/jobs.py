@@ -20,15 +20,19 @@ from .operators.dedupe import keep_last
 from .operators.returns import with_cumulative_return, with_daily_return
 from .operators import scaling as SC
 from .plans import audits as A
+from .plans import daily as D
 from .plans import factors as FA
 from .plans import features as FE
 from .plans import ingest as I
 from .plans import panel as P
 from .plans import quality as Q
 from .plans import refresh as R
+from .plans import replay as RP
 from .sources import landed as L
 from .sources import export as X
 from .sources import sheets
+from .streaming import price_upsert as SU
+from .streaming import quarantine as SQ
 from .sources.store import materialize, new_scratch, scan_store, scan_table, write_months
 
 # The evaluation day of the bundled defaults: the first day after the landed
@@ -529,3 +533,46 @@ def sector_balanced_portfolio(spark: SparkSession, folder: str) -> DataFrame:
     panel = materialize(clean_panel(spark, folder), "clean-panel")
     cross = materialize(FA.month_end(panel), "cross-section")
     return FA.sector_balanced(FA.monthly_returns(cross), FA.ticker_sectors(panel))
+
+
+# ---------------------------------------------------------------------------
+# Scheduled, multi-market and streaming jobs
+
+
+MARKETS = ("KOSPI", "KOSDAQ")
+
+
+def multi_market_panel(spark: SparkSession, folder: str) -> DataFrame:
+    """The uncleaned panel of KOSPI and KOSDAQ, each from its own stores, with the market."""
+    return D.multi_market_panel(spark, sources(folder), new_scratch(spark, "markets"), AS_OF,
+                                MARKETS)
+
+
+def daily_feature_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """The after-close job on a fresh work folder; returns the feature table written."""
+    return D.daily_feature_refresh(spark, sources(folder), new_scratch(spark, "daily"),
+                                   AS_OF).features
+
+
+def stream_price_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """The price store kept current from the landed bar feed read as a stream."""
+    src = sources(folder)
+    work = new_scratch(spark, "stream-prices")
+    names = L.ticker_universe(spark, src).where(F.col("market") == MARKET).select("ticker", "name")
+    feed = SU.read_feed(spark, folder, glob="price_bars.parquet")
+    SU.run_price_upsert(spark, feed, names, f"{work}/store", f"{work}/checkpoint",
+                        f"{work}/staging")
+    return SU.stored_prices(spark, f"{work}/store")
+
+
+def stream_ingest_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Failed requests reported from the request log read as a stream."""
+    work = new_scratch(spark, "stream-quarantine")
+    requests = SQ.read_requests(spark, folder, glob="fetch_requests.parquet")
+    SQ.run_quarantine(requests, f"{work}/out", f"{work}/checkpoint")
+    return SQ.reported(spark, f"{work}/out")
+
+
+def replay_refresh_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """The price store as the logged daily refresh runs built it, run by run."""
+    return RP.replay(spark, sources(folder), new_scratch(spark, "replay"))
