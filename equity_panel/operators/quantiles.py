@@ -4,16 +4,19 @@ Spark's exact `percentile` aggregate merges every distinct value of a group
 into one buffer in one task. That is fine for a ticker's own history but not
 for a sector or the whole market. `exact_quantiles` instead:
 
-1. counts each group and takes approximate cut points (`percentile_approx`)
-   that split it into about `cut_points` ranges of similar size;
-2. counts rows per range, which gives every range its rank interval;
-3. for the order statistics the interpolation needs (ranks floor and ceil of
-   p * (n - 1)), reads only the ranges that hold them, aggregates their rows
-   to distinct values with counts, and finds each wanted rank by a running sum.
-
-Every step is a grouped aggregate or a window over a small table, and a value
+1. counts each group and sketches it (`percentile_approx`), reading from the
+   sketch two values that bracket each wanted probability with a margin of a
+   few times the sketch's rank error;
+2. counts, per group and wanted probability, the rows below the bracket;
+3. aggregates the rows inside each bracket (a few times n / accuracy rows) to
+   distinct values with counts, and finds the order statistics the
+   interpolation needs (ranks floor and ceil of p * (n - 1)) by a running sum.
+
+Every step is a grouped aggregate or a window over a bracket, and a value
 repeated millions of times is counted map-side rather than sorted. The result
-is exact: approximate cut points only decide which rows are looked at.
+is exact: the sketch only decides which rows are looked at, and a bracket
+that misses its ranks (which the sketch's error bound rules out) is detected
+and its group recomputed with Spark's exact percentile.
 """
 
 from __future__ import annotations
@@ -26,74 +29,118 @@ from pyspark.sql import functions as F
 from .joins import broadcast_if_small
 
 QUARTILES = (0.25, 0.5, 0.75)
+# Bracket half-width, in units of the sketch's relative rank error 1 / accuracy.
+MARGIN = 4
+
+
+# Groups up to this many values use Spark's exact percentile: its buffer of
+# distinct values then stays well inside one task's memory.
+BUFFER_LIMIT = 2_000_000
 
 
 def exact_quantiles(df: DataFrame, value: str, keys: Sequence[str],
-                    probs: Sequence[float] = QUARTILES, cut_points: int = 128,
-                    accuracy: int = 20000, prefix: str = "q") -> DataFrame:
+                    probs: Sequence[float] = QUARTILES, accuracy: int = 100000,
+                    prefix: str = "q", buffer_limit: int = BUFFER_LIMIT) -> DataFrame:
     """One row per group of `keys` with at least one non-NULL `value`.
 
     Columns: the keys, `n` (non-NULL count) and `{prefix}{i}` for each p in
     `probs`, the quantile by linear interpolation between order statistics
     (numpy's default, so 1, 2, 4, 100 give quartiles 1.75, 3, 28).
+
+    Groups of at most `buffer_limit` values go through Spark's exact
+    percentile; larger ones through the bracketing passes described above.
     """
     keys = list(keys)
     x = df.select(*keys, F.col(value).cast("double").alias("_x")).where(F.col("_x").isNotNull())
-    cuts = [i / cut_points for i in range(1, cut_points)]
-    stats = x.groupBy(*keys).agg(
-        F.count("*").alias("n"),
-        F.percentile_approx("_x", cuts, accuracy).alias("_cuts"),
+    sizes = broadcast_if_small(x.groupBy(*keys).agg(F.count("*").alias("_n")), 100000)
+    biggest = sizes.agg(F.max("_n").alias("m")).first().m
+    if biggest is None or biggest <= buffer_limit:
+        return bounded_group_quantiles(x, "_x", keys, probs, prefix)
+    small = x.join(sizes.where(F.col("_n") <= buffer_limit).select(*keys), keys, "left_semi")
+    large = x.join(sizes.where(F.col("_n") > buffer_limit).select(*keys), keys, "left_semi")
+    return bounded_group_quantiles(small, "_x", keys, probs, prefix).unionByName(
+        bracketed_quantiles(large, "_x", keys, probs, accuracy, prefix)
     )
-    stats = broadcast_if_small(stats, max_rows=20000)
 
-    bucket = F.size(F.filter("_cuts", lambda c: c < F.col("_x")))
-    xb = x.join(stats.select(*keys, "_cuts"), keys).select(*keys, "_x", bucket.alias("_b"))
 
-    span = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
-    hist = (
-        xb.groupBy(*keys, "_b").agg(F.count("*").alias("_c"))
-        .withColumn("_end", F.sum("_c").over(span))
-        .withColumn("_start", F.col("_end") - F.col("_c"))
+def bracketed_quantiles(df: DataFrame, value: str, keys: Sequence[str],
+                        probs: Sequence[float] = QUARTILES, accuracy: int = 100000,
+                        prefix: str = "q") -> DataFrame:
+    """The bracketing passes for groups of any size (see the module notes)."""
+    keys = list(keys)
+    probs = list(probs)
+    k = len(probs)
+    x = df.select(*keys, F.col(value).cast("double").alias("_x")).where(F.col("_x").isNotNull())
+    eps = MARGIN / accuracy
+    grid = []
+    for p in probs:
+        grid += [max(0.0, p - eps), min(1.0, p + eps)]
+    stats = x.groupBy(*keys).agg(
+        F.count("*").alias("n"),
+        F.percentile_approx("_x", grid, accuracy).alias("_grid"),
     )
-
-    pos = {i: F.lit(p) * (F.col("n") - 1) for i, p in enumerate(probs)}
-    ranks = []
-    for i in pos:
-        ranks += [F.floor(pos[i]).cast("long"), F.ceil(pos[i]).cast("long")]
-    targets = stats.select(*keys, F.explode(F.array_distinct(F.array(*ranks))).alias("_r"))
-    wanted = (
-        targets.join(hist, keys)
-        .where((F.col("_r") >= F.col("_start")) & (F.col("_r") < F.col("_end")))
-        .groupBy(*keys, "_b")
-        .agg(F.collect_list(F.struct((F.col("_r") - F.col("_start")).alias("local"),
-                                     F.col("_r").alias("rank"))).alias("_want"))
+    stats = broadcast_if_small(stats, max_rows=100000)
+    lo_v = [F.col("_grid")[2 * i] for i in range(k)]
+    hi_v = [F.col("_grid")[2 * i + 1] for i in range(k)]
+
+    with_bounds = x.join(stats.select(*keys, "_grid"), keys)
+    below = with_bounds.groupBy(*keys).agg(*[
+        F.count_if(F.col("_x") < lo_v[i]).alias(f"_below{i}") for i in range(k)
+    ])
+    inside = with_bounds.select(
+        *keys, "_x",
+        F.explode(F.filter(
+            F.array(*[F.lit(i) for i in range(k)]),
+            lambda i: (F.col("_x") >= F.col("_grid")[2 * i])
+            & (F.col("_x") <= F.col("_grid")[2 * i + 1]),
+        )).alias("_i"),
     )
-    wanted = broadcast_if_small(wanted, max_rows=200000)
-
-    run = Window.partitionBy(*keys, "_b").orderBy("_x").rowsBetween(Window.unboundedPreceding, 0)
+    run = Window.partitionBy(*keys, "_i").orderBy("_x").rowsBetween(Window.unboundedPreceding, 0)
     values = (
-        xb.join(wanted.select(*keys, "_b"), [*keys, "_b"], "left_semi")
-        .groupBy(*keys, "_b", "_x").agg(F.count("*").alias("_c"))
+        inside.groupBy(*keys, "_i", "_x").agg(F.count("*").alias("_c"))
         .withColumn("_ve", F.sum("_c").over(run))
         .withColumn("_vs", F.col("_ve") - F.col("_c"))
     )
-    hits = values.join(wanted, [*keys, "_b"]).select(
-        *keys, "_x",
-        F.explode(F.filter("_want", lambda w: (w["local"] >= F.col("_vs"))
-                           & (w["local"] < F.col("_ve")))).alias("_w"),
+    # Ranks wanted per probability i: floor and ceil of p * (n - 1), 0-based,
+    # shifted by the rows below the bracket.
+    targets = stats.select("n", *keys).join(below, keys)
+    pos = [F.lit(p) * (F.col("n") - 1) for p in probs]
+    want = targets.select(
+        *keys, "n",
+        F.explode(F.array(*[
+            F.struct(F.lit(i).alias("i"),
+                     (F.floor(pos[i]) - F.col(f"_below{i}")).cast("long").alias("lo"),
+                     (F.ceil(pos[i]) - F.col(f"_below{i}")).cast("long").alias("hi"))
+            for i in range(k)
+        ])).alias("_t"),
+    ).select(*keys, "n", F.col("_t.i").alias("_i"), F.col("_t.lo").alias("_lo"),
+             F.col("_t.hi").alias("_hi"))
+    picked = values.join(want, [*keys, "_i"]).groupBy(*keys, "_i").agg(
+        F.max(F.when((F.col("_lo") >= F.col("_vs")) & (F.col("_lo") < F.col("_ve")),
+                     F.col("_x"))).alias("_vlo"),
+        F.max(F.when((F.col("_hi") >= F.col("_vs")) & (F.col("_hi") < F.col("_ve")),
+                     F.col("_x"))).alias("_vhi"),
     )
-    picked = hits.groupBy(*keys).agg(
-        F.map_from_entries(F.collect_list(F.struct(F.col("_w.rank"), F.col("_x")))).alias("_m")
+    frac = F.when(F.col("_i") == 0, pos[0] - F.floor(pos[0]))
+    for i in range(1, k):
+        frac = frac.when(F.col("_i") == i, pos[i] - F.floor(pos[i]))
+    rows = want.join(picked, [*keys, "_i"], "left")
+    q = rows.select(
+        *keys, "n", "_i",
+        (F.col("_vlo") + frac * (F.col("_vhi") - F.col("_vlo"))).alias("_q"),
     )
-    out = stats.select(*keys, "n").join(picked, keys)
-    cols = []
-    for i in pos:
-        lo = F.floor(pos[i]).cast("long")
-        hi = F.ceil(pos[i]).cast("long")
-        v_lo = F.element_at("_m", lo)
-        v_hi = F.element_at("_m", hi)
-        cols.append((v_lo + (pos[i] - lo) * (v_hi - v_lo)).alias(f"{prefix}{i}"))
-    return out.select(*keys, "n", *cols)
+    out = q.groupBy(*keys, "n").agg(*[
+        F.max(F.when(F.col("_i") == i, F.col("_q"))).alias(f"{prefix}{i}") for i in range(k)
+    ])
+    # A bracket that missed its ranks leaves a NULL; recompute those groups exactly.
+    missed = F.lit(False)
+    for i in range(k):
+        missed = missed | F.col(f"{prefix}{i}").isNull()
+    ok = out.where(~missed)
+    redo_keys = out.where(missed).select(*keys)
+    redo = bounded_group_quantiles(x.join(redo_keys, keys, "left_semi"), "_x", keys, probs,
+                                   prefix)
+    return ok.unionByName(redo)
 
 
 def approx_quantiles(df: DataFrame, value: str, keys: Sequence[str],

@@ -128,6 +128,8 @@ def fit(df: DataFrame, scalers: Sequence[Scaler], all_stats: bool = False,
         inputs = base.select(key, *[s.input().alias(s.output) for s in members])
 
         aggs = []
+        bounded = grouping in BOUNDED_GROUPINGS and quantiles == "exact"
+        robust = [s for s in members if all_stats or s.method == "robust"]
         for s in members:
             x = F.col(s.output)
             aggs.append(F.count(x).alias(_stat("n", s)))
@@ -136,9 +138,16 @@ def fit(df: DataFrame, scalers: Sequence[Scaler], all_stats: bool = False,
             if all_stats or s.method == "zscore":
                 aggs += [F.avg(x).alias(_stat("mean", s)),
                          F.stddev_pop(x).alias(_stat("sd", s))]
+            if bounded and s in robust:
+                aggs.append(F.percentile(x, [0.25, 0.5, 0.75]).alias(_stat("quartiles", s)))
         table = inputs.groupBy(key).agg(*aggs)
+        if bounded:
+            table = table.select("*", *[
+                F.col(_stat("quartiles", s))[i].alias(_stat(name, s))
+                for s in robust for i, name in enumerate(("q25", "median", "q75"))
+            ]).drop(*[_stat("quartiles", s) for s in robust])
+            robust = []
 
-        robust = [s for s in members if all_stats or s.method == "robust"]
         if robust:
             long = inputs.select(
                 key,

@@ -163,14 +163,24 @@ def refresh(spark: SparkSession, src: L.MarketSources, ds: Dataset, store: str,
     first_month = start.strftime("%Y-%m")
     stored = scan_store(spark, store, ds.store_schema)
     cols = ds.store_schema.fieldNames()
+    # Loading past the mark cannot meet a stored key, so the rows are simply
+    # added; only an explicit reload of stored days needs the keyed merge.
+    disjoint = mark is None or start > mark
     if ds.with_returns:
         region = stored.where(F.col("month") >= first_month)
         value_cols = [c for c in cols if c != "return_pct"]
-        merged = _merge_newer(region.select(*value_cols), fresh, value_cols)
-        out = _returns_from(stored, merged, first_month)
+        if disjoint:
+            merged = region.select(*value_cols).unionByName(fresh.select(*value_cols))
+        else:
+            merged = _merge_newer(region.select(*value_cols), fresh, value_cols)
+        out = _returns_from(stored, merged, first_month) if mark is not None \
+            else with_daily_return(merged)
     else:
         region = stored.where(F.col("month").between(first_month, last_day.strftime("%Y-%m")))
-        out = _merge_newer(region.select(*cols), fresh, cols)
+        if disjoint:
+            out = region.select(*cols).unionByName(fresh.select(*cols))
+        else:
+            out = _merge_newer(region.select(*cols), fresh, cols)
     n = write_months(spark, out, store, ds.store_schema, scratch)
     status = "loaded" if n else "nothing_arrived"
     return RefreshResult(_store_table(spark, store, ds), failures, status, start, last_day, n)

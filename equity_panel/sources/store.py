@@ -142,8 +142,7 @@ def write_months(spark: SparkSession, rows: DataFrame, store: str, schema: T.Str
     staged = f"{scratch}/staged-{run_id}"
     out = rows.select(*schema.fieldNames(), month_label("date").alias("month"))
     out.write.mode("errorifexists").partitionBy("month").parquet(staged)
-    staged_df = spark.read.schema(_with_month_schema(schema)).parquet(staged)
-    n = staged_df.count()
+    n = spark.read.schema(_with_month_schema(schema)).parquet(staged).count()
     if n == 0:
         return 0
     _note(spark, store, run_id, "staged", staged)
