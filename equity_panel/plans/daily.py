@@ -72,7 +72,7 @@ def daily_feature_refresh(spark: SparkSession, src: L.MarketSources, work: str,
                & (F.col("as_of") == F.lit(as_of)))
         .limit(1).count() > 0
     )
-    changed = any(r.status not in ("fresh", "no_open_day") for r in results.values())
+    changed = any(r.status == "loaded" for r in results.values())
     wrote = False
     if changed or not done_before:
         stores.failures().write.mode("overwrite").parquet(failures_path)

@@ -109,12 +109,17 @@ def new_rows(spark: SparkSession, src: L.MarketSources, ds: Dataset, tickers: Da
     )
 
 
-def _merge_newer(stored: DataFrame, fresh: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Union by key (date, ticker), fresh rows winning over stored ones."""
-    both = stored.select(*cols, F.lit(0).alias("_newer")).unionByName(
-        fresh.select(*cols, F.lit(1).alias("_newer"))
+def _merge_newer(stored: DataFrame, fresh: DataFrame, cols: Sequence[str],
+                 keyed: bool) -> DataFrame:
+    """Stored and fresh rows, flagged `_fresh`; with `keyed`, one row per
+    (date, ticker), fresh winning, else a plain union (keys cannot meet)."""
+    both = stored.select(*cols, F.lit(False).alias("_fresh")).unionByName(
+        fresh.select(*cols, F.lit(True).alias("_fresh"))
     )
-    return keep_last(both, ["date", "ticker"], ["_newer"]).drop("_newer")
+    if not keyed:
+        return both
+    return keep_last(both.withColumn("_newer", F.col("_fresh").cast("int")), ["date", "ticker"],
+                     ["_newer"]).drop("_newer")
 
 
 def _returns_from(stored: DataFrame, merged: DataFrame, first_month: str) -> DataFrame:
@@ -127,11 +132,12 @@ def _returns_from(stored: DataFrame, merged: DataFrame, first_month: str) -> Dat
         .select("date", "ticker", F.lit(None).cast("string").alias("name"), "close",
                 F.lit(True).alias("_seed"))
     )
-    rows = merged.select("date", "ticker", "name", "close", F.lit(False).alias("_seed"))
+    rows = merged.select("date", "ticker", "name", "close", "_fresh", F.lit(False).alias("_seed"))
+    seed = seed.withColumn("_fresh", F.lit(False))
     return (
         with_daily_return(rows.unionByName(seed))
         .where(~F.col("_seed"))
-        .select(*S.PRICE_STORE.fieldNames())
+        .select(*S.PRICE_STORE.fieldNames(), "_fresh")
     )
 
 
@@ -169,19 +175,14 @@ def refresh(spark: SparkSession, src: L.MarketSources, ds: Dataset, store: str,
     if ds.with_returns:
         region = stored.where(F.col("month") >= first_month)
         value_cols = [c for c in cols if c != "return_pct"]
-        if disjoint:
-            merged = region.select(*value_cols).unionByName(fresh.select(*value_cols))
-        else:
-            merged = _merge_newer(region.select(*value_cols), fresh, value_cols)
+        merged = _merge_newer(region.select(*value_cols), fresh, value_cols, not disjoint)
         out = _returns_from(stored, merged, first_month) if mark is not None \
             else with_daily_return(merged)
     else:
         region = stored.where(F.col("month").between(first_month, last_day.strftime("%Y-%m")))
-        if disjoint:
-            out = region.select(*cols).unionByName(fresh.select(*cols))
-        else:
-            out = _merge_newer(region.select(*cols), fresh, cols)
-    n = write_months(spark, out, store, ds.store_schema, scratch)
+        out = _merge_newer(region.select(*cols), fresh, cols, not disjoint)
+    # Nothing is rewritten when no landed row arrived for the window.
+    n = write_months(spark, out, store, ds.store_schema, scratch, fresh_flag="_fresh")
     status = "loaded" if n else "nothing_arrived"
     return RefreshResult(_store_table(spark, store, ds), failures, status, start, last_day, n)
 

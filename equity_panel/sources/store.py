@@ -131,18 +131,27 @@ def finish_pending(spark: SparkSession, store: str, schema: T.StructType) -> int
 
 
 def write_months(spark: SparkSession, rows: DataFrame, store: str, schema: T.StructType,
-                 scratch: str) -> int:
+                 scratch: str, fresh_flag: str | None = None) -> int:
     """Replaces the months present in `rows` and leaves every other month alone.
 
     `rows` must hold every row of each month it touches. The rows are staged in
     `scratch` first, so the overwrite never reads the files it replaces; the
-    journal makes the two steps restartable. Returns the number of rows staged.
+    journal makes the two steps restartable. With `fresh_flag`, a boolean
+    column marking newly arrived rows, nothing is replaced unless one is
+    flagged. Returns the number of new rows (all rows without a flag).
     """
     run_id = uuid.uuid4().hex
     staged = f"{scratch}/staged-{run_id}"
-    out = rows.select(*schema.fieldNames(), month_label("date").alias("month"))
+    extra = [fresh_flag] if fresh_flag else []
+    out = rows.select(*schema.fieldNames(), *extra, month_label("date").alias("month"))
     out.write.mode("errorifexists").partitionBy("month").parquet(staged)
-    n = spark.read.schema(_with_month_schema(schema)).parquet(staged).count()
+    staged_schema = T.StructType(
+        list(schema.fields)
+        + [T.StructField(c, T.BooleanType()) for c in extra]
+        + [T.StructField("month", T.StringType())]
+    )
+    staged_df = spark.read.schema(staged_schema).parquet(staged)
+    n = (staged_df.where(F.col(fresh_flag)) if fresh_flag else staged_df).count()
     if n == 0:
         return 0
     _note(spark, store, run_id, "staged", staged)
