@@ -576,3 +576,27 @@ def stream_ingest_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 def replay_refresh_runs(spark: SparkSession, folder: str) -> DataFrame:
     """The price store as the logged daily refresh runs built it, run by run."""
     return RP.replay(spark, sources(folder), new_scratch(spark, "replay"))
+
+
+# ---------------------------------------------------------------------------
+# Added reports
+
+
+def growth_by_sector(spark: SparkSession, folder: str) -> DataFrame:
+    """Every eligible ticker's clean daily history with its sector and growth index."""
+    return Q.growth_by_sector(clean_panel(spark, folder))
+
+
+def refresh_failures(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests of the three cold-start refreshes that raised or lacked columns."""
+    src = sources(folder)
+    end = R.end_day(L.market_days(spark, src), AS_OF)
+    start = AS_OF - dt.timedelta(days=R.LOOKBACK_DAYS)
+    out = None
+    for name, ds in R.DATASETS.items():
+        tickers = R.dataset_universe(spark, src, ds, AS_OF, (MARKET,))
+        f = I.window_failures(L.fetch_requests(spark, src), name, tickers, start, end).select(
+            F.lit(name).alias("dataset"), "ticker", "error", "batch_id", "window_start",
+            "window_end")
+        out = f if out is None else out.unionByName(f)
+    return out

@@ -65,3 +65,13 @@ def ticker_history(clean_panel: DataFrame, ticker: str) -> DataFrame:
     return rows.join(days, ["date", "ticker"]).select(
         "date", "ticker", "sector", "close", "return_pct", "cum_return"
     )
+
+
+def growth_by_sector(clean_panel: DataFrame) -> DataFrame:
+    """Every ticker's clean rows with cum_return since its first day (see `ticker_history`)."""
+    days = with_cumulative_return(
+        clean_panel.select("date", "ticker", "return_pct").dropDuplicates(["date", "ticker"])
+    ).select("date", "ticker", "cum_return")
+    return clean_panel.join(days, ["date", "ticker"]).select(
+        "date", "ticker", "sector", "close", "return_pct", "cum_return"
+    )
