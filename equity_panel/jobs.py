@@ -143,7 +143,7 @@ def high_water_mark(spark: SparkSession, folder: str) -> DataFrame:
 def row_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Rows landed in each cold-start refresh window, rows stored, universe size."""
     src = sources(folder)
-    out = None
+    parts = []
     for name, ds in R.DATASETS.items():
         res = _refresh(spark, folder, name)
         tickers = R.dataset_universe(spark, src, ds, AS_OF, (MARKET,))
@@ -151,22 +151,18 @@ def row_counts(spark: SparkSession, folder: str) -> DataFrame:
             L.landed(spark, src, name)
             .where(F.col("trade_date").between(F.lit(res.start), F.lit(res.end)))
             .join(tickers.select("ticker"), "ticker", "left_semi")
-            .agg(F.count("*").alias("rows_loaded"))
         )
-        stored = res.table.agg(F.count("*").alias("rows_stored"))
-        size = tickers.agg(F.count("*").alias("universe_size"))
-        row = _one_row(loaded, stored, size).select(F.lit(name).alias("dataset"), "rows_loaded", "rows_stored",
-                         "universe_size")
-        out = row if out is None else out.unionByName(row)
-    return out
-
-
-def _one_row(*frames: DataFrame) -> DataFrame:
-    """Side by side columns of one-row aggregates, joined on a constant key."""
-    out = frames[0].withColumn("_one", F.lit(1))
-    for f in frames[1:]:
-        out = out.join(F.broadcast(f.withColumn("_one", F.lit(1))), "_one")
-    return out.drop("_one")
+        for kind, frame in (("loaded", loaded), ("stored", res.table), ("universe", tickers)):
+            parts.append(frame.select(F.lit(name).alias("dataset"), F.lit(kind).alias("kind")))
+    rows = parts[0]
+    for p in parts[1:]:
+        rows = rows.unionByName(p)
+    # One grouped count per dataset and kind; no join of one-row aggregates.
+    return rows.groupBy("dataset").agg(
+        *[F.count_if(F.col("kind") == k).cast("long").alias(c)
+          for k, c in (("loaded", "rows_loaded"), ("stored", "rows_stored"),
+                       ("universe", "universe_size"))]
+    )
 
 
 # ---------------------------------------------------------------------------

@@ -19,15 +19,3 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
         return F.broadcast(kept)
     return kept
 
-
-def with_one_row(df: DataFrame, row: DataFrame) -> DataFrame:
-    """Appends the columns of a one-row aggregate to every row of `df`.
-
-    A one-row table has a proven size, so it is broadcast and joined on a
-    constant key.
-    """
-    return (
-        df.withColumn("_one", F.lit(1))
-        .join(F.broadcast(row.withColumn("_one", F.lit(1))), "_one", "left")
-        .drop("_one")
-    )

@@ -25,9 +25,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.columns import log1p
-from .joins import broadcast_if_small, with_one_row
+from .joins import broadcast_if_small
 from .quantiles import approx_quantiles, bounded_group_quantiles, exact_quantiles
 
 EPS = sys.float_info.epsilon
@@ -163,11 +164,36 @@ def fit(df: DataFrame, scalers: Sequence[Scaler], all_stats: bool = False,
                 for s in robust
                 for c, name in (("q0", "q25"), ("q1", "median"), ("q2", "q75"))
             ])
-            table = table.join(wide, key, "left")
+            if grouping == "all":
+                table = _one_row_frame(table, wide)
+            else:
+                table = table.join(wide, key, "left")
+        elif grouping == "all":
+            table = _one_row_frame(table)
         out[grouping] = table
     return out
 
 
+def _one_row_frame(*frames: DataFrame) -> DataFrame:
+    """The market-wide statistics as one local row.
+
+    Each input is a one-row aggregate; its values come back to the driver (a
+    few numbers) and form one row, so later steps inline them as literals
+    instead of joining on a constant key.
+    """
+    values: dict = {}
+    fields = []
+    for f in frames:
+        row = f.first()
+        for field in f.schema.fields:
+            if field.name not in values:
+                values[field.name] = None if row is None else row[field.name]
+                fields.append(field)
+    schema = T.StructType(fields)
+    spark = frames[0].sparkSession
+    return spark.createDataFrame([tuple(values[f.name] for f in fields)], schema)
+
+
 def _spread(c: Column) -> Column:
     return F.when(c < F.lit(ZERO_SPREAD), F.lit(1.0)).otherwise(c)
 
@@ -189,15 +215,19 @@ def apply(df: DataFrame, scalers: Sequence[Scaler], fitted: dict[str, DataFrame]
           max_broadcast_groups: int = 1_000_000) -> DataFrame:
     """Appends one column per scaler to `df`, in order, using `fitted` statistics.
 
-    Each grouping's table is joined on its key: the market-wide row is
-    broadcast; ticker and sector tables are broadcast after a size check, and
-    otherwise joined by key.
+    Each grouping's table is joined on its key: the market-wide row is inlined
+    as literals; ticker and sector tables are broadcast after a size check,
+    and otherwise joined by key.
     """
     cols = list(df.columns)
     out = df
     for grouping, table in fitted.items():
         if grouping == "all":
-            out = with_one_row(out, table.drop("_group"))
+            row = table.first()
+            out = out.select("*", *[
+                F.lit(row[f.name]).cast(f.dataType).alias(f.name)
+                for f in table.schema.fields if f.name != "_group"
+            ])
         else:
             out = out.join(broadcast_if_small(table, max_broadcast_groups), grouping, "left")
     return out.select(*cols, *[_scaled(s).alias(s.output) for s in scalers])
