@@ -14,6 +14,8 @@ from equity_panel.functions.columns import pad_ticker
 from equity_panel.sources import sheets
 from equity_panel.sources.store import scan_store, scan_table
 
+from .builders import d
+
 
 def _tmp(name: str) -> str:
     return os.path.join(tempfile.mkdtemp(prefix="io-", dir="/tmp"), name)
@@ -89,3 +91,24 @@ def test_nan_is_not_a_value_after_the_scan(spark):
     agg = scan_table(spark, path, S.FUNDAMENTALS_RAW).agg(F.max("per").alias("m"),
                                                          F.count("per").alias("n")).first()
     assert (agg.m, agg.n) == (3.0, 2)
+
+
+def test_pandas_store_with_korean_names_and_nanosecond_dates(spark):
+    import pandas as pd
+
+    from equity_panel.sources.imports import read_pandas_store
+
+    path = _tmp("ohlcv.parquet")
+    pdf = pd.DataFrame({
+        "날짜": pd.to_datetime(["2024-01-02", "2024-01-03"]),
+        "종목코드": ["005930", "00104K"],
+        "종목명": ["가나전자", "다라"],
+        "종가": [72300, 1500],
+        "등락률": [float("nan"), 1.5],
+    })
+    pdf.to_parquet(path, index=False)
+    got = read_pandas_store(spark, path, S.PRICE_STORE).orderBy("date").collect()
+    assert [tuple(r) for r in got] == [
+        (d("2024-01-02"), "005930", "가나전자", 72300, None),
+        (d("2024-01-03"), "00104K", "다라", 1500, 1.5),
+    ]
