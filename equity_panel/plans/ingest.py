@@ -16,6 +16,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from .. import schema as S
 from ..functions.columns import finite_or_null
@@ -148,3 +149,60 @@ def ingest(spark: SparkSession, src: L.MarketSources, dataset: str, start: dt.da
     path = scratch or new_scratch(spark, f"landing-{dataset}")
     combined.write.mode("errorifexists").parquet(path)
     return Landing(spark.read.schema(combined.schema).parquet(path))
+
+
+def fetch_from_provider(spark: SparkSession, tickers: DataFrame, fetch, dataset: str,
+                        start: dt.date, end: dt.date, partitions: int | None = None,
+                        scratch: str | None = None) -> Landing:
+    """Calls a provider for each ticker on the executors and lands the responses once.
+
+    `fetch(ticker, start, end)` returns a pandas DataFrame with a `date` column
+    and the dataset's value columns, or raises. Tickers are spread over
+    `partitions` tasks (which also bounds the concurrent load on the provider).
+    An empty response is skipped; a raised error or a response lacking a
+    required column becomes a failure row, and the other tickers carry on.
+    The output is written to the scratch area before it is split, so retries
+    and later actions never call the provider again.
+    """
+    import pandas as pd
+
+    store = {"price": S.PRICE_STORE, "fundamental": S.FUNDAMENTAL_STORE,
+             "market_cap": S.MARKET_CAP_STORE}[dataset]
+    values = [f for f in store.fields if f.name in S.REQUIRED_FIELDS[dataset]]
+    out_schema = T.StructType(
+        [T.StructField("date", T.DateType()), T.StructField("ticker", T.StringType())]
+        + values + [T.StructField("error", T.StringType())]
+    )
+    names = [v.name for v in values]
+
+    def call(batches):
+        for pdf in batches:
+            for ticker in pdf["ticker"]:
+                try:
+                    resp = fetch(ticker, start, end)
+                except Exception as exc:  # the provider's failure becomes a row
+                    yield pd.DataFrame([{"date": None, "ticker": ticker,
+                                         **{n: None for n in names},
+                                         "error": f"{type(exc).__name__}: {exc}"}])
+                    continue
+                if resp is None or len(resp) == 0:
+                    continue
+                missing = [c for c in ["date", *names] if c not in resp.columns]
+                if missing:
+                    yield pd.DataFrame([{"date": None, "ticker": ticker,
+                                         **{n: None for n in names},
+                                         "error": "missing columns: " + ", ".join(missing)}])
+                    continue
+                rows = resp[["date", *names]].copy()
+                rows["date"] = pd.to_datetime(rows["date"]).dt.date
+                rows.insert(1, "ticker", ticker)
+                rows["error"] = None
+                yield rows
+
+    work = tickers.select("ticker")
+    if partitions:
+        work = work.repartition(partitions)
+    landed = work.mapInPandas(call, out_schema)
+    path = scratch or new_scratch(spark, f"provider-{dataset}")
+    landed.write.mode("errorifexists").parquet(path)
+    return Landing(spark.read.schema(out_schema).parquet(path))

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 # Settings every job expects: adaptive execution (runtime re-planning of joins
-# and partition counts, skew-join splitting), UTC session time, and the legacy
-# charset flag needed to read the EUC-KR sector sheet.
+# and partition counts, skew-join splitting), UTC session time, the legacy
+# charset flag needed to read the EUC-KR sector sheet, and aggregate pushdown.
 SESSION_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -14,6 +14,8 @@ SESSION_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.legacy.javaCharsets": "true",
     "spark.sql.sources.partitionOverwriteMode": "static",
+    # MIN/MAX/COUNT over a store answered from Parquet footers (the high-water mark).
+    "spark.sql.parquet.aggregatePushdown": "true",
 }
 
 

@@ -91,6 +91,20 @@ def scan_store(spark: SparkSession, path: str, schema: T.StructType,
     return df
 
 
+def _clustered(rows: DataFrame) -> DataFrame:
+    """Rows sorted within each task by (month, ticker, date) before the write.
+
+    The partitioned writer sorts by month anyway; adding ticker and date keeps
+    Parquet row-group statistics tight for ticker and date filters. Rows stay
+    where the plan put them (hashed by ticker after the returns window), so no
+    extra shuffle is added: a cold start writes one file per task and month,
+    and a daily refresh, which touches the current month, one per task.
+    """
+    if "ticker" not in rows.columns:
+        return rows
+    return rows.sortWithinPartitions("month", "ticker", "date")
+
+
 def _journal(spark: SparkSession, store: str) -> DataFrame:
     return scan_table(spark, f"{store}/{_JOURNAL}", _JOURNAL_SCHEMA)
 
@@ -143,7 +157,7 @@ def write_months(spark: SparkSession, rows: DataFrame, store: str, schema: T.Str
     run_id = uuid.uuid4().hex
     staged = f"{scratch}/staged-{run_id}"
     extra = [fresh_flag] if fresh_flag else []
-    out = rows.select(*schema.fieldNames(), *extra, month_label("date").alias("month"))
+    out = _clustered(rows.select(*schema.fieldNames(), *extra, month_label("date").alias("month")))
     out.write.mode("errorifexists").partitionBy("month").parquet(staged)
     staged_schema = T.StructType(
         list(schema.fields)
@@ -165,7 +179,7 @@ def replace_store(spark: SparkSession, rows: DataFrame, store: str, schema: T.St
     """Replaces the whole store with `rows` (a backfill), staging them first."""
     run_id = uuid.uuid4().hex
     staged = f"{scratch}/staged-{run_id}"
-    out = rows.select(*schema.fieldNames(), month_label("date").alias("month"))
+    out = _clustered(rows.select(*schema.fieldNames(), month_label("date").alias("month")))
     out.write.mode("errorifexists").partitionBy("month").parquet(staged)
     staged_df = spark.read.schema(_with_month_schema(schema)).parquet(staged)
     staged_df.write.mode("overwrite").partitionBy("month").parquet(store)
