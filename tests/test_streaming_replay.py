@@ -107,7 +107,7 @@ def test_stream_quarantine_matches_batch(spark):
 
 
 def _replay_by_runs(bars, runs, kospi):
-    """The scheduled runs one after another, in plain Python, as the reference."""
+    """The scheduled runs one after another, in plain Python, as a brute-force check."""
     store, mark = {}, None
     for end, last_batch in runs:
         start = mark + dt.timedelta(days=1) if mark else end + dt.timedelta(days=1 - 365)
