@@ -28,6 +28,7 @@ def test_pad_ticker_never_truncates(spark):
 
 
 def test_sector_csv_round_trip_keeps_text_exactly(spark):
+    # Made-up sheet rows for the test: padding, empty and NULL sectors, trailing spaces.
     rows = [
         ("5930", "가나전자", "KOSPI", "전자부품", "72,300", "+1,200", "431000000000"),
         ("00104K", "Delta Co", "KOSDAQ", "", "1,000", "-5", "1"),
