@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .near_duplicates import near_duplicates
+from .neighbours import nearest, scaled
+from .packing import LENGTH, packed
 from .passages import without_repeats
 from .tables import read_table
+from .tokens import with_token_counts
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
@@ -20,3 +23,22 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     cut = without_repeats(read_table(spark, folder, "documents").select("doc_id", "text"))
     words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), "[ \\t-\\r]+", " "))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty embeddings with the largest inner product with every twentieth one."""
+    rows = read_table(spark, folder, "embeddings").select("vec_id", scaled("embedding").alias("vector"))
+    return nearest(rows.where("vec_id % 20 = 0"), rows)
+
+
+def token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Size of each document in bytes and tokens, and whether it exceeds one training sequence."""
+    counted = with_token_counts(read_table(spark, folder, "documents").select("doc_id", "text"))
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes")
+    return counted.select("doc_id", size, "n_tokens", (F.col("n_tokens") > LENGTH).alias("over_limit"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of a document lies in the training sequences, with a checksum of its ids."""
+    pieces = packed(read_table(spark, folder, "documents"))
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
