@@ -1,5 +1,72 @@
-"""The corpus preparation pipeline: documents in, packed training sequences out."""
+"""From raw documents to packed training sequences.
+
+Each stage takes the documents that the one before it kept, and all but the last
+return documents: rejected languages, near duplicates but one, repeated passages
+and leaked benchmark items go, and the rest is packed. Every stage's result is
+written before the next one reads it, so a lost executor costs one stage at most.
+"""
 
 from __future__ import annotations
 
-STAGES: list = []
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from equity_panel.llm import languages
+from equity_panel.llm.benchmarks import benchmark_leaks
+from equity_panel.llm.near_duplicates import near_duplicates
+from equity_panel.llm.packing import packed
+from equity_panel.llm.passages import without_repeats
+from equity_panel.llm.tables import read_table, stored
+
+#: The least part of a document's words that its language must have.
+LEAST_SHARE = 0.3
+
+
+def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Drops documents without letters, and those of which no learned language explains LEAST_SHARE."""
+    found = languages.with_languages(docs.withColumnRenamed("score", "_score") if "score" in docs.columns else docs, languages.fit(docs))
+    kept = found.where((F.col("lang_pred") != languages.UNKNOWN) & (F.col("score") >= LEAST_SHARE))
+    return kept.select([F.col("_score").alias("score") if c == "score" and "_score" in found.columns else F.col(c) for c in docs.columns])
+
+
+def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Keeps the document with the smallest doc_id of each group of near duplicates."""
+    groups = near_duplicates(docs)
+    copies = groups.where("component_id <> doc_id").select("doc_id").distinct()
+    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+
+
+def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Removes passages of fifty words or more that an earlier document has; empty remains go."""
+    cut = without_repeats(docs)
+    left = cut.where("n_removed = 0 or n_removed < n_words")
+    length = F.char_length("text").cast("long")
+    return left.select([F.when(F.col("n_removed") > 0, length).otherwise(F.col(c)).alias(c) if c == "n_chars" else F.col(c) for c in docs.columns])
+
+
+def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Drops documents that hold a benchmark item."""
+    leaks = benchmark_leaks(docs, read_table(spark, folder, "benchmark")).select("doc_id").distinct()
+    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+
+
+def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Token ids in sequences of equal length that mix the sources evenly."""
+    return packed(docs)
+
+
+STAGES = [
+    ("language ID", keep_known_languages),
+    ("n-gram Jaccard join", keep_one_of_each),
+    ("substring dedup", cut_repeats),
+    ("benchmark decontamination", drop_leaks),
+    ("packing", pack),
+]
+
+
+def run(spark: SparkSession, folder: str) -> DataFrame:
+    """All stages over the documents table of folder."""
+    docs = read_table(spark, folder, "documents")
+    for name, stage in STAGES:
+        docs = stored(stage(spark, docs, folder), name.replace(" ", "-"))
+    return docs

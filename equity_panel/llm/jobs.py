@@ -5,12 +5,49 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from . import languages, toxicity
+from .articles import with_article_text
+from .benchmarks import benchmark_leaks
+from .licences import licence_notices
 from .near_duplicates import near_duplicates
 from .neighbours import nearest, scaled
 from .packing import LENGTH, packed
 from .passages import without_repeats
 from .tables import read_table
 from .tokens import with_token_counts
+from .toxicity import held_out
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is toxic, learned from the labels of four fifths of them."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    model = toxicity.fit(docs.where(~held_out("doc_id")), read_table(spark, folder, "labels"))
+    scored = toxicity.toxic_passages(docs, model)
+    return scored.select("doc_id", held_out("doc_id").alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "passages")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document, learned from four fifths of them."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", "lang")
+    model = languages.fit(docs.where(~held_out("doc_id")))
+    found = languages.with_languages(docs.drop("lang"), model)
+    return found.select("doc_id", held_out("doc_id").alias("held_out"), "lang_pred", "score", "shares")
+
+
+def leaked_benchmarks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a benchmark item, as it is or with other numbers and names."""
+    return benchmark_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def article_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each web page."""
+    pages = with_article_text(read_table(spark, folder, "pages").select("page_id", "url", "html"))
+    return pages.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def document_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """The licence notices in each document."""
+    return licence_notices(read_table(spark, folder, "documents"))
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:

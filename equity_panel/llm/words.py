@@ -58,10 +58,10 @@ class Words:
 
     hashes holds one value per word, starts and ends its byte range in data,
     and first the number of the first word of each row (one entry more than
-    rows). A null text has no words.
+    rows). A null text has no words. gaps marks the bytes between words.
     """
 
-    def __init__(self, texts: pa.Array, lower: bool = False):
+    def __init__(self, texts: pa.Array, lower: bool = False, gaps: np.ndarray = SPACE):
         texts = texts.cast(pa.large_string())
         offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
         raw = texts.buffers()[2]
@@ -69,7 +69,7 @@ class Words:
         data = np.frombuffer(raw, np.uint8)[low:high] if raw is not None and high > low else np.zeros(0, np.uint8)
         bounds = offsets - low if len(texts) else np.zeros(1, np.int64)
         self.data = LOWER[data] if lower else data
-        inside = ~SPACE[data]
+        inside = ~gaps[data]
         begins, finishes = inside.copy(), inside.copy()
         begins[1:] &= ~inside[:-1]
         finishes[:-1] &= ~inside[1:]
