@@ -19,7 +19,9 @@ parts, and of any d + 1 parts taken by one common order they share one.
   others, and linked ones need no further comparison. Only groups that are not
   yet connected go on, with eight times as many leading members each time.
 
-Every candidate pair is verified on the shingles themselves.
+A pair within such a group goes on only if short bit sketches of both whole sets,
+made in the same way, differ in few enough bits. It is then verified on the
+shingles themselves.
 """
 
 from __future__ import annotations
@@ -40,6 +42,9 @@ SHINGLE = 5
 PERCENT = 80
 #: Documents looked at for shingles that are common everywhere, and how many of them must share one.
 SAMPLE, COMMON = 4000, 8
+#: Numbers of 64 bits in the bit sketch of a whole set.
+WIDTH = 8
+_BITS = [f"bits{k}" for k in range(WIDTH)]
 
 
 def _sets(part: pa.RecordBatch) -> Iterator[np.ndarray]:
@@ -71,11 +76,21 @@ def _shingle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.record_batch([pa.array(np.concatenate(list(_sets(part))).view(np.int64))], ["shingle"])
 
 
+def _bits(shingles: np.ndarray) -> np.ndarray:
+    """One bit for each hash value, flipped by every shingle that has it."""
+    flips = np.bincount((shingles >> np.uint64(40)).astype(np.int64) % (64 * WIDTH), minlength=64 * WIDTH) % 2
+    return np.packbits(flips.astype(np.uint8)).view(np.int64)
+
+
 def _set_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in (s for b in batches for s in slices(b, "text")):
-        sets = [s.view(np.int64) for s in _sets(part)]
+        sets = list(_sets(part))
         ends = np.cumsum([0, *map(len, sets)], dtype=np.int32)
-        yield pa.record_batch([part.column("class"), pa.ListArray.from_arrays(ends, np.concatenate(sets))], ["class", "shingles"])
+        bits = np.stack([_bits(s) for s in sets], 1)
+        yield pa.record_batch(
+            [part.column("class"), pa.ListArray.from_arrays(ends, np.concatenate(sets).view(np.int64)), *map(pa.array, bits)],
+            ["class", "shingles", *_BITS],
+        )
 
 
 def _parts(shingles: np.ndarray, common: np.ndarray, band: int, percent: int) -> np.ndarray:
@@ -139,19 +154,24 @@ def _class_links(docs: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
     todo = stored(shared.where("low < high").select("part", "class").distinct(), "parts")
     named = rows.join(todo.select("class").distinct(), "class").groupBy("class").agg(F.min(F.struct("doc_id", "copy")).alias("one"))
     texts = docs.join(named.select("class", "one.*"), ["doc_id", "copy"]).dropDuplicates(["doc_id", "copy"])
-    sets = stored(texts.select("class", "text").mapInArrow(_set_rows, "class long, shingles array<long>"), "sets")
+    sets = stored(texts.select("class", "text").mapInArrow(_set_rows, "class long, shingles array<long>, " + ", ".join(f"{b} long" for b in _BITS)), "sets")
+    sketches = sets.select("class", F.size("shingles").alias("size"), *_BITS)
     links = spark.createDataFrame([], "left long, right long")
-    todo, leading = todo.withColumn("component", F.col("class")), 1
+    todo, leading = todo.withColumn("component", F.col("class")).join(sketches, "class"), 1
+    carried = ["part", "class", "size", *_BITS]
+    differing = sum((F.bit_count(F.col(f"one.{b}").bitwiseXOR(F.col(f"other.{b}"))) for b in _BITS), F.lit(0))
+    alike = differing * (100 + percent) <= (F.col("one.size") + F.col("other.size")) * (100 - percent)
     while True:
         ranked = todo.withColumn("place", F.row_number().over(Window.partitionBy("part").orderBy("class")))
-        first = ranked.where(F.col("place") <= leading).select("part", F.col("class").alias("left"), F.col("component").alias("of"), F.col("place").alias("before"))
-        pairs = ranked.join(first, "part").where("place > before and component <> of").select("left", F.col("class").alias("right")).distinct()
+        one, other = ranked.where(F.col("place") <= leading).alias("one"), ranked.alias("other")
+        apart = (F.col("one.part") == F.col("other.part")) & (F.col("one.place") < F.col("other.place")) & (F.col("one.component") != F.col("other.component"))
+        pairs = one.join(other, apart & alike).select(F.col("one.class").alias("left"), F.col("other.class").alias("right")).distinct()
         links = stored(links.unionByName(_links(pairs, sets, percent)), "links")
         found = components(links)
-        rest = ranked.where(F.col("place") > leading).select("part", "class").join(found.withColumnRenamed("node", "class"), "class", "left")
+        rest = ranked.where(F.col("place") > leading).select(*carried).join(found.withColumnRenamed("node", "class"), "class", "left")
         rest = rest.withColumn("component", F.coalesce("component", "class"))
         rest = rest.select("*", F.min("component").over(group).alias("low"), F.max("component").over(group).alias("high"))
-        todo = stored(rest.where("low < high").select("part", "class", "component"), "parts")
+        todo = stored(rest.where("low < high").select(*carried, "component"), "parts")
         leading *= 8
         if todo.isEmpty():
             return found

@@ -98,6 +98,18 @@ class Coder:
         return self.join(found)
 
 
+_CODERS: dict[tuple, Coder] = {}
+
+
+def worker_coder(vocabulary: str, value: Callable, join: Callable, frequent: dict | None = None) -> Coder:
+    """A coder that all tasks of a worker share, with what it has learned."""
+    key = (hash(vocabulary), value.__name__)
+    if key not in _CODERS:
+        _CODERS.clear()
+        _CODERS[key] = Coder(vocabulary, value, join, frequent)
+    return _CODERS[key]
+
+
 def _pre_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in (s for b in batches for s in slices(b, "text")):
         found = Counter(chain.from_iterable(PRE_TOKEN.findall(t.lower()) for t in part.column("text").to_pylist() if t))
@@ -113,7 +125,7 @@ def frequent_pre_tokens(docs: DataFrame) -> list[str]:
 
 
 def _count(batches: Iterator[pa.RecordBatch], vocabulary, frequent) -> Iterator[pa.RecordBatch]:
-    coder = Coder(vocabulary.value, len, sum, frequent.value)
+    coder = worker_coder(vocabulary.value, len, sum, frequent.value)
     for part in (s for b in batches for s in slices(b, "text")):
         counts = [coder.encode(t) for t in part.column("text").to_pylist()]
         yield pa.record_batch([part.column("row"), pa.array(counts, pa.int64())], ["row", "n_tokens"])
