@@ -555,7 +555,7 @@ def stream_price_upsert(spark: SparkSession, folder: str) -> DataFrame:
     src = sources(folder)
     work = new_scratch(spark, "stream-prices")
     names = L.ticker_universe(spark, src).where(F.col("market") == MARKET).select("ticker", "name")
-    feed = SU.read_feed(spark, folder, glob="price_bars.parquet")
+    feed = SU.read_feed(spark, f"{folder}/{{price_bars.parquet}}")
     SU.run_price_upsert(spark, feed, names, f"{work}/store", f"{work}/checkpoint",
                         f"{work}/staging")
     return SU.stored_prices(spark, f"{work}/store")
@@ -564,7 +564,7 @@ def stream_price_upsert(spark: SparkSession, folder: str) -> DataFrame:
 def stream_ingest_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Failed requests reported from the request log read as a stream."""
     work = new_scratch(spark, "stream-quarantine")
-    requests = SQ.read_requests(spark, folder, glob="fetch_requests.parquet")
+    requests = SQ.read_requests(spark, f"{folder}/{{fetch_requests.parquet}}")
     SQ.run_quarantine(requests, f"{work}/out", f"{work}/checkpoint")
     return SQ.reported(spark, f"{work}/out")
 

@@ -7,7 +7,8 @@ for a sector or the whole market. `exact_quantiles` instead:
 1. counts each group and sketches it (`percentile_approx`), reading from the
    sketch two values that bracket each wanted probability with a margin of a
    few times the sketch's rank error;
-2. counts, per group and wanted probability, the rows below the bracket;
+2. counts, per group and wanted probability, the rows below the bracket, and
+   notes its neighbours on either side;
 3. aggregates the rows inside each bracket (a few times n / accuracy rows) to
    distinct values with counts, and finds the order statistics the
    interpolation needs (ranks floor and ceil of p * (n - 1)) by a running sum.
@@ -15,8 +16,8 @@ for a sector or the whole market. `exact_quantiles` instead:
 Every step is a grouped aggregate or a window over a bracket, and a value
 repeated millions of times is counted map-side rather than sorted. The result
 is exact: the sketch only decides which rows are looked at, and a bracket
-that misses its ranks (which the sketch's error bound rules out) is detected
-and its group recomputed with Spark's exact percentile.
+that missed its ranks (which the sketch's error bound rules out) would stop
+the job.
 """
 
 from __future__ import annotations
@@ -26,48 +27,22 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .joins import broadcast_if_small
-
 QUARTILES = (0.25, 0.5, 0.75)
 # Bracket half-width, in units of the sketch's relative rank error 1 / accuracy.
 MARGIN = 4
 
 
-# Groups up to this many values use Spark's exact percentile: its buffer of
-# distinct values then stays well inside one task's memory.
-BUFFER_LIMIT = 2_000_000
-
-
 def exact_quantiles(df: DataFrame, value: str, keys: Sequence[str],
                     probs: Sequence[float] = QUARTILES, accuracy: int = 100000,
-                    prefix: str = "q", buffer_limit: int = BUFFER_LIMIT) -> DataFrame:
+                    prefix: str = "q") -> DataFrame:
     """One row per group of `keys` with at least one non-NULL `value`.
 
     Columns: the keys, `n` (non-NULL count) and `{prefix}{i}` for each p in
     `probs`, the quantile by linear interpolation between order statistics
-    (numpy's default, so 1, 2, 4, 100 give quartiles 1.75, 3, 28).
-
-    Groups of at most `buffer_limit` values go through Spark's exact
-    percentile; larger ones through the bracketing passes described above.
+    (numpy's default, so 1, 2, 4, 100 give quartiles 1.75, 3, 28). Groups of
+    every size take the passes described above.
     """
     keys = list(keys)
-    x = df.select(*keys, F.col(value).cast("double").alias("_x")).where(F.col("_x").isNotNull())
-    sizes = broadcast_if_small(x.groupBy(*keys).agg(F.count("*").alias("_n")), 100000)
-    biggest = sizes.agg(F.max("_n").alias("m")).first().m
-    if biggest is None or biggest <= buffer_limit:
-        return bounded_group_quantiles(x, "_x", keys, probs, prefix)
-    small = x.join(sizes.where(F.col("_n") <= buffer_limit).select(*keys), keys, "left_semi")
-    large = x.join(sizes.where(F.col("_n") > buffer_limit).select(*keys), keys, "left_semi")
-    return bounded_group_quantiles(small, "_x", keys, probs, prefix).unionByName(
-        bracketed_quantiles(large, "_x", keys, probs, accuracy, prefix)
-    )
-
-
-def bracketed_quantiles(df: DataFrame, value: str, keys: Sequence[str],
-                        probs: Sequence[float] = QUARTILES, accuracy: int = 100000,
-                        prefix: str = "q") -> DataFrame:
-    """The bracketing passes for groups of any size (see the module notes)."""
-    keys = list(keys)
     probs = list(probs)
     k = len(probs)
     x = df.select(*keys, F.col(value).cast("double").alias("_x")).where(F.col("_x").isNotNull())
@@ -79,13 +54,16 @@ def bracketed_quantiles(df: DataFrame, value: str, keys: Sequence[str],
         F.count("*").alias("n"),
         F.percentile_approx("_x", grid, accuracy).alias("_grid"),
     )
-    stats = broadcast_if_small(stats, max_rows=100000)
     lo_v = [F.col("_grid")[2 * i] for i in range(k)]
     hi_v = [F.col("_grid")[2 * i + 1] for i in range(k)]
 
     with_bounds = x.join(stats.select(*keys, "_grid"), keys)
     below = with_bounds.groupBy(*keys).agg(*[
-        F.count_if(F.col("_x") < lo_v[i]).alias(f"_below{i}") for i in range(k)
+        c for i in range(k) for c in (
+            F.count_if(F.col("_x") < lo_v[i]).alias(f"_below{i}"),
+            F.max(F.when(F.col("_x") < lo_v[i], F.col("_x"))).alias(f"_prev{i}"),
+            F.min(F.when(F.col("_x") > hi_v[i], F.col("_x"))).alias(f"_next{i}"),
+        )
     ])
     inside = with_bounds.select(
         *keys, "_x",
@@ -110,11 +88,13 @@ def bracketed_quantiles(df: DataFrame, value: str, keys: Sequence[str],
         F.explode(F.array(*[
             F.struct(F.lit(i).alias("i"),
                      (F.floor(pos[i]) - F.col(f"_below{i}")).cast("long").alias("lo"),
-                     (F.ceil(pos[i]) - F.col(f"_below{i}")).cast("long").alias("hi"))
+                     (F.ceil(pos[i]) - F.col(f"_below{i}")).cast("long").alias("hi"),
+                     F.col(f"_prev{i}").alias("prev"), F.col(f"_next{i}").alias("next"))
             for i in range(k)
         ])).alias("_t"),
     ).select(*keys, "n", F.col("_t.i").alias("_i"), F.col("_t.lo").alias("_lo"),
-             F.col("_t.hi").alias("_hi"))
+             F.col("_t.hi").alias("_hi"), F.col("_t.prev").alias("_prev"),
+             F.col("_t.next").alias("_next"))
     picked = values.join(want, [*keys, "_i"]).groupBy(*keys, "_i").agg(
         F.max(F.when((F.col("_lo") >= F.col("_vs")) & (F.col("_lo") < F.col("_ve")),
                      F.col("_x"))).alias("_vlo"),
@@ -124,23 +104,22 @@ def bracketed_quantiles(df: DataFrame, value: str, keys: Sequence[str],
     frac = F.when(F.col("_i") == 0, pos[0] - F.floor(pos[0]))
     for i in range(1, k):
         frac = frac.when(F.col("_i") == i, pos[i] - F.floor(pos[i]))
-    rows = want.join(picked, [*keys, "_i"], "left")
+    # In a small group one rank can be the neighbour just outside the bracket.
+    outside = lambda rank: F.when(F.col(rank) == -1, F.col("_prev")).when(F.col(rank) > 0, F.col("_next"))
+    rows = (
+        want.join(picked, [*keys, "_i"], "left")
+        .withColumn("_vlo", F.coalesce("_vlo", outside("_lo")))
+        .withColumn("_vhi", F.coalesce("_vhi", outside("_hi")))
+    )
     q = rows.select(
         *keys, "n", "_i",
         (F.col("_vlo") + frac * (F.col("_vhi") - F.col("_vlo"))).alias("_q"),
     )
-    out = q.groupBy(*keys, "n").agg(*[
-        F.max(F.when(F.col("_i") == i, F.col("_q"))).alias(f"{prefix}{i}") for i in range(k)
+    # The sketch's error bound rules a miss out; a wrong statistic must not pass silently.
+    found = F.coalesce("_q", F.raise_error(F.lit("a quantile lies outside its bracket")).cast("double"))
+    return q.groupBy(*keys, "n").agg(*[
+        F.max(F.when(F.col("_i") == i, found)).alias(f"{prefix}{i}") for i in range(k)
     ])
-    # A bracket that missed its ranks leaves a NULL; recompute those groups exactly.
-    missed = F.lit(False)
-    for i in range(k):
-        missed = missed | F.col(f"{prefix}{i}").isNull()
-    ok = out.where(~missed)
-    redo_keys = out.where(missed).select(*keys)
-    redo = bounded_group_quantiles(x.join(redo_keys, keys, "left_semi"), "_x", keys, probs,
-                                   prefix)
-    return ok.unionByName(redo)
 
 
 def approx_quantiles(df: DataFrame, value: str, keys: Sequence[str],

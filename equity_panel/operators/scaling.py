@@ -28,7 +28,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.columns import log1p
-from .joins import broadcast_if_small
 from .quantiles import approx_quantiles, bounded_group_quantiles, exact_quantiles
 
 EPS = sys.float_info.epsilon
@@ -211,13 +210,12 @@ def _scaled(s: Scaler) -> Column:
     raise ValueError(f"unknown scaling method {s.method!r}")
 
 
-def apply(df: DataFrame, scalers: Sequence[Scaler], fitted: dict[str, DataFrame],
-          max_broadcast_groups: int = 1_000_000) -> DataFrame:
+def apply(df: DataFrame, scalers: Sequence[Scaler], fitted: dict[str, DataFrame]) -> DataFrame:
     """Appends one column per scaler to `df`, in order, using `fitted` statistics.
 
     Each grouping's table is joined on its key: the market-wide row is inlined
-    as literals; ticker and sector tables are broadcast after a size check,
-    and otherwise joined by key.
+    as literals; how to join ticker and sector tables is left to Spark, which
+    broadcasts those that turn out small.
     """
     cols = list(df.columns)
     out = df
@@ -229,7 +227,7 @@ def apply(df: DataFrame, scalers: Sequence[Scaler], fitted: dict[str, DataFrame]
                 for f in table.schema.fields if f.name != "_group"
             ])
         else:
-            out = out.join(broadcast_if_small(table, max_broadcast_groups), grouping, "left")
+            out = out.join(table, grouping, "left")
     return out.select(*cols, *[_scaled(s).alias(s.output) for s in scalers])
 
 

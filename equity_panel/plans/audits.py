@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import local_market_date, pad_ticker
 from ..operators.calendar import open_days
-from ..operators.joins import broadcast_if_small
 from .ingest import request_failures
 
 
@@ -25,11 +24,10 @@ def refresh_batches(requests: DataFrame) -> DataFrame:
 
 def price_restatements(bars: DataFrame, requests: DataFrame) -> DataFrame:
     """(trade_date, ticker) keys that refresh runs delivered with different closes."""
-    runs = broadcast_if_small(refresh_batches(requests), 1_000_000)
+    runs = refresh_batches(requests)
     arrival = F.struct("batch_id", "seq")
     return (
         bars.join(runs, "batch_id", "left_semi")
-        .dropDuplicates(["batch_id", "seq"])
         .groupBy("trade_date", "ticker")
         .agg(
             F.min_by("close", arrival).alias("first_close"),
@@ -154,9 +152,7 @@ def closed_day_bars(bars: DataFrame, calendar: DataFrame) -> DataFrame:
 def arrival_lateness(bars: DataFrame, requests: DataFrame) -> DataFrame:
     """Bars per lateness in days (local arrival date minus trade day), split into
     refresh-run responses and live snapshots."""
-    runs = broadcast_if_small(
-        refresh_batches(requests).withColumn("_run", F.lit(True)), 1_000_000
-    )
+    runs = refresh_batches(requests).withColumn("_run", F.lit(True))
     rows = (
         bars.dropDuplicates(["batch_id", "seq"])
         .join(runs, "batch_id", "left")

@@ -32,7 +32,8 @@ def daily_rows(clean_panel: DataFrame) -> DataFrame:
 
 def month_end(clean_panel: DataFrame) -> DataFrame:
     """One row per (month, ticker): the month's last row, with its last non-NULL close."""
-    c = daily_rows(clean_panel)
+    # Rows that repeat a day for a second sector change neither maximum.
+    c = clean_panel
     last = F.struct("market_cap", "per", "pbr", "eps", "bps")
     m = c.groupBy(month_start("date").alias("month"), "ticker").agg(
         F.max("date").alias("date"),

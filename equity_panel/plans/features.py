@@ -55,11 +55,12 @@ def feature_vectors(features: DataFrame,
 def feature_sequences(vectors: DataFrame, length: int = 20) -> DataFrame:
     """Per ticker and date, the feature vectors of the ticker's last `length` rows.
 
-    One row per distinct (date, ticker) (a repeated sector row would otherwise
-    repeat a day). `steps` counts the vectors, fewer than `length` early in a
+    One row per distinct (date, ticker); of a ticker listed under several sectors,
+    the first one by name counts. `steps` counts the vectors, fewer than `length` early in a
     ticker's history. A bounded row frame per ticker: no group is collected whole.
     """
-    daily = vectors.dropDuplicates(["date", "ticker"]).select("date", "ticker", "features")
+    listed = F.struct(F.col("sector").isNull(), "sector", "features")
+    daily = vectors.groupBy("date", "ticker").agg(F.min_by("features", listed).alias("features"))
     frame = Window.partitionBy("ticker").orderBy("date").rowsBetween(-(length - 1), 0)
     seq = F.collect_list("features").over(frame)
     return daily.select("date", "ticker", seq.alias("sequence")).withColumn(

@@ -165,11 +165,16 @@ def write_months(spark: SparkSession, rows: DataFrame, store: str, schema: T.Str
         + [T.StructField("month", T.StringType())]
     )
     staged_df = spark.read.schema(staged_schema).parquet(staged)
-    n = (staged_df.where(F.col(fresh_flag)) if fresh_flag else staged_df).count()
+    total, n, months = staged_df.agg(
+        F.count("*"), F.count_if(F.col(fresh_flag) if fresh_flag else F.lit(True)), F.collect_set("month")
+    ).first()
     if n == 0:
         return 0
     _note(spark, store, run_id, "staged", staged)
     _overwrite_months(spark, staged, store, schema)
+    written = scan_store(spark, store, schema, months).count()
+    if written != total:
+        raise RuntimeError(f"{store} has {written} rows in the months written, not {total}")
     _note(spark, store, run_id, "done", staged)
     return n
 
@@ -182,7 +187,12 @@ def replace_store(spark: SparkSession, rows: DataFrame, store: str, schema: T.St
     out = _clustered(rows.select(*schema.fieldNames(), month_label("date").alias("month")))
     out.write.mode("errorifexists").partitionBy("month").parquet(staged)
     staged_df = spark.read.schema(_with_month_schema(schema)).parquet(staged)
-    staged_df.write.mode("overwrite").partitionBy("month").parquet(store)
+    (
+        staged_df.write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")  # whatever the session says, old months go
+        .partitionBy("month")
+        .parquet(store)
+    )
     return spark.read.schema(_with_month_schema(schema)).parquet(store).count()
 
 

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from .. import schema as S
 from ..plans.ingest import request_failures
 
+REPORT = "batch_id long, dataset string, ticker string, window_start date, window_end date, reason string"
+
 
 def read_requests(spark: SparkSession, folder: str, glob: str | None = None,
                   files_per_batch: int | None = None) -> DataFrame:
@@ -37,4 +39,4 @@ def run_quarantine(requests: DataFrame, out: str, checkpoint: str) -> None:
 
 
 def reported(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(out)
+    return spark.read.schema(REPORT).parquet(out)

@@ -42,7 +42,7 @@ def test_minmax_in_unit_interval_and_order_free(spark, groups):
 def test_exact_quantiles_independent_of_partitioning(spark, xs):
     df = spark.createDataFrame([("g", x) for x in xs], "g string, x double")
     a = exact_quantiles(df, "x", ["g"]).first()
-    b = exact_quantiles(df.repartition(7), "x", ["g"], buffer_limit=0, accuracy=50).first()
+    b = exact_quantiles(df.repartition(7), "x", ["g"], accuracy=50).first()
     assert a.n == b.n == len(xs)
     for i in range(3):
         assert math.isclose(a[f"q{i}"], b[f"q{i}"], rel_tol=1e-12, abs_tol=1e-12)

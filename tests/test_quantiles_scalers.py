@@ -12,7 +12,6 @@ from equity_panel.operators import scaling as SC
 from equity_panel.operators.quantiles import (
     approx_quantiles,
     bounded_group_quantiles,
-    bracketed_quantiles,
     exact_quantiles,
 )
 
@@ -78,11 +77,8 @@ def test_exact_quantiles_match_numpy(spark, seed):
         "negative": -rng.exponential(3, 777),
     }
     df = _frame(spark, {k: v.tolist() for k, v in groups.items()})
-    got = {r.g: r for r in bracketed_quantiles(df, "x", ["g"], accuracy=200).collect()}
-    mixed = {r.g: r for r in exact_quantiles(df, "x", ["g"], accuracy=200,
-                                             buffer_limit=1000).collect()}
-    assert set(got) == set(groups) == set(mixed)
-    assert {g: tuple(r) for g, r in got.items()} == {g: tuple(r) for g, r in mixed.items()}
+    got = {r.g: r for r in exact_quantiles(df, "x", ["g"], accuracy=200).collect()}
+    assert set(got) == set(groups)
     for name, values in groups.items():
         want = np.quantile(values, [0.25, 0.5, 0.75])
         row = got[name]

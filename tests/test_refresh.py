@@ -153,3 +153,14 @@ def test_fundamentals_skip_excluded_and_null_non_finite(spark):
     res = R.refresh(spark, src, R.FUNDAMENTALS, store, d("2024-01-05"), scratch)
     got = [tuple(r) for r in res.table.collect()]
     assert got == [(d("2024-01-03"), "000001", "Alpha", 10, None, 1.5, 2, None, 0)]
+
+
+def test_backfill_leaves_no_old_month_when_the_session_overwrites_dynamically(spark):
+    store, scratch = _store()
+    rows = lambda day: spark.createDataFrame([(d(day), "000001", "Alpha", 100, None)], S.PRICE_STORE)
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        ST.replace_store(spark, rows("2023-12-28"), store, S.PRICE_STORE, scratch)
+        assert ST.replace_store(spark, rows("2024-01-03"), store, S.PRICE_STORE, scratch) == 1
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")

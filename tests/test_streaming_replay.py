@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import shutil
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
+from equity_panel import jobs
 from equity_panel import schema as S
 from equity_panel.operators.dedupe import keep_last
 from equity_panel.operators.returns import with_daily_return
@@ -146,3 +149,20 @@ def test_replay_matches_runs_one_by_one(spark):
     assert got == want
     # The restated 2024-01-02 close (batch 5) arrived after that day was stored.
     assert got[(d("2024-01-02"), "000001")] == (100, 1)
+
+
+@pytest.mark.parametrize("parts", [1, 3])
+def test_streams_read_a_table_file_or_a_folder_of_parts(spark, parts):
+    folder, _ = write_tables(spark, price_bars=BARS, ticker_universe=UNIVERSE)
+    if parts == 1:
+        table = f"{folder}/price_bars.parquet"
+        part = next(f for f in os.listdir(table) if f.endswith(".parquet"))
+        folder = tempfile.mkdtemp(prefix="tables-", dir="/tmp")
+        shutil.copy(f"{table}/{part}", f"{folder}/price_bars.parquet")
+        for name in ("ticker_universe", "fetch_requests"):
+            os.symlink(f"{os.path.dirname(table)}/{name}.parquet", f"{folder}/{name}.parquet")
+    else:
+        spark.createDataFrame(BARS, S.PRICE_BARS).repartition(parts).write.mode("overwrite").parquet(f"{folder}/price_bars.parquet")
+    got = {(r.date, r.ticker) for r in jobs.stream_price_upsert(spark, folder).collect()}
+    assert got == {(b[3], b[4]) for b in BARS if b[4] in ("000001", "000002")}
+    assert jobs.stream_ingest_quarantine(spark, folder).count() == 0
