@@ -17,7 +17,7 @@ parts, and of any d + 1 parts taken by one common order they share one.
 * Texts with equal sets are one class and take part once.
 * Within a group of classes that share a part, the first is compared with all
   others, and linked ones need no further comparison. Only groups that are not
-  yet connected go on, with eight times as many leading members each time.
+  yet connected go on, with LEADING times as many leading members each time.
 
 A pair within such a group goes on only if short bit sketches of both whole sets,
 made in the same way, differ in few enough bits. It is then verified on the
@@ -42,6 +42,8 @@ SHINGLE = 5
 PERCENT = 80
 #: Documents looked at for shingles that are common everywhere, and how many of them must share one.
 SAMPLE, COMMON = 4000, 8
+#: How many times more members of a group lead in the next comparison.
+LEADING = 64
 #: Numbers of 64 bits in the bit sketch of a whole set.
 WIDTH = 8
 _BITS = [f"bits{k}" for k in range(WIDTH)]
@@ -136,7 +138,14 @@ def _common_shingles(docs: DataFrame) -> np.ndarray:
 
 
 def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (left, right) of classes whose sets are similar enough."""
+    """The pairs (left, right) of classes whose sets are similar enough.
+
+    Only sets that are in a pair are moved. The pairs are stored first, so that
+    Spark knows their size when it chooses how to look up the sets.
+    """
+    pairs = stored(pairs, "pairs")
+    paired = pairs.select(F.explode(F.array("left", "right")).alias("class"))
+    sets = sets.join(paired, "class", "left_semi")
     side = lambda name: sets.select(F.col("class").alias(name), F.col("shingles").alias(f"{name}_set"))
     both = pairs.join(side("left"), "left").join(side("right"), "right")
     shared = F.size(F.array_intersect("left_set", "right_set"))
@@ -172,7 +181,7 @@ def _class_links(docs: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
         rest = rest.withColumn("component", F.coalesce("component", "class"))
         rest = rest.select("*", F.min("component").over(group).alias("low"), F.max("component").over(group).alias("high"))
         todo = stored(rest.where("low < high").select(*carried, "component"), "parts")
-        leading *= 8
+        leading *= LEADING
         if todo.isEmpty():
             return found
 
