@@ -5,8 +5,9 @@ group's queries from it. For a vector x, no query of the group can score less
 than c.x - r|x| or more than c.x + r|x|. Every task sums up its vectors as the
 best guaranteed scores for each group; the k-th best of all summaries is a score
 that each query of the group reaches. Only vectors whose upper bound reaches it
-are sent to the group, where the scores are computed. Large groups are split by
-query and by vector, so no task holds more than one block of either.
+are sent to the group, where the scores are computed. Small groups share a cell,
+which gets a vector once if any of them needs it; large ones are split by query
+and by vector, so no task holds more than one block of either.
 """
 
 from __future__ import annotations
@@ -99,11 +100,25 @@ def _guaranteed(batches: Iterator[pa.RecordBatch], pivots, radius, count: int) -
     yield pa.record_batch([list(x) for x in zip(*rows)] or [[]] * 3, schema=pa.schema([("group", pa.int32()), ("vec_id", pa.int64()), ("bound", pa.float64())]))
 
 
-def _routed(batches: Iterator[pa.RecordBatch], pivots, radius, least) -> Iterator[pa.RecordBatch]:
+def cells_of(sizes: list[int]) -> list[int]:
+    """A cell for each group of queries; groups in a row share one up to QUERIES queries."""
+    cells, cell, filled = [], 0, 0
+    for size in sizes:
+        if filled and filled + size > QUERIES:
+            cell, filled = cell + 1, 0
+        filled += size
+        cells.append(cell)
+    return cells
+
+
+def _routed(batches: Iterator[pa.RecordBatch], pivots, radius, least, cells: list[int]) -> Iterator[pa.RecordBatch]:
+    """Each vector once for every cell with a group that needs it."""
+    first = np.unique(cells, return_index=True)[1]
     for b in batches:
-        row, group = np.nonzero(_bounds(b.column("vector"), pivots, radius, 1) >= least)
+        needed = _bounds(b.column("vector"), pivots, radius, 1) >= least
+        row, cell = np.nonzero(np.logical_or.reduceat(needed, first, axis=1))
         at = pa.array(row)
-        yield pa.record_batch([b.column("vec_id").take(at), b.column("vector").take(at), pa.array(group.astype(np.int32))], ["vec_id", "vector", "group"])
+        yield pa.record_batch([b.column("vec_id").take(at), b.column("vector").take(at), pa.array(cell.astype(np.int32))], ["vec_id", "vector", "cell"])
 
 
 def _solve(queries: pd.DataFrame, vectors: pd.DataFrame, count: int) -> pd.DataFrame:
@@ -138,21 +153,25 @@ def nearest(queries: DataFrame, vectors: DataFrame, count: int = 20) -> DataFram
     sample = queries.sample(min(1.0, SAMPLE / max(1, asked)), seed=1).limit(2 * SAMPLE).toPandas()["vector"]
     pivots = choose_pivots(matrix(sample)) if len(sample) else np.zeros((1, 1))
     grouped = queries.mapInArrow(lambda b: _grouped(b, pivots), "vec_id long, vector array<long>, group int, far double")
-    radius, least = np.zeros(len(pivots)), np.full(len(pivots), -np.inf)
-    for group, far in grouped.groupBy("group").agg(F.max("far")).collect():
-        radius[group] = far
+    radius, least, sizes = np.zeros(len(pivots)), np.full(len(pivots), -np.inf), [0] * len(pivots)
+    for group, far, size in grouped.groupBy("group").agg(F.max("far"), F.count("*")).collect():
+        radius[group], sizes[group] = far, size
+    cells = cells_of(sizes)
+    splits = [-(-sum(n for n, c in zip(sizes, cells) if c == cell) // QUERIES) or 1 for cell in range(cells[-1] + 1)]
     best = vectors.mapInArrow(lambda b: _guaranteed(b, pivots, radius, count + 1), "group int, vec_id long, bound double")
     best = best.groupBy("group", "vec_id").agg(F.max("bound").alias("bound"))
     place = F.row_number().over(Window.partitionBy("group").orderBy(F.desc("bound")))
     for group, bound in best.select("group", "bound", place.alias("place")).where(F.col("place") == count + 1).select("group", "bound").collect():
         least[group] = bound
-    routed = vectors.mapInArrow(lambda b: _routed(b, pivots, radius, least), "vec_id long, vector array<long>, group int")
-    some, blocks = -(-asked // QUERIES) or 1, -(-there // VECTORS) or 1
-    own = lambda n: F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int")
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    left = grouped.drop("far").withColumn("some", own(some)).withColumn("block", every(blocks))
-    right = routed.withColumn("block", own(blocks)).withColumn("some", every(some))
-    keys = ["group", "some", "block"]
+    routed = vectors.mapInArrow(lambda b: _routed(b, pivots, radius, least, cells), "vec_id long, vector array<long>, cell int")
+    blocks = F.lit(-(-there // VECTORS) or 1)
+    of = lambda values, key: F.get(F.array(*map(F.lit, values)), F.col(key))
+    own = lambda n: F.pmod(F.xxhash64("vec_id"), n).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), n - 1))
+    left = grouped.select("vec_id", "vector", of(cells, "group").alias("cell"))
+    left = left.withColumn("some", own(of(splits, "cell"))).withColumn("block", every(blocks))
+    right = routed.withColumn("block", own(blocks)).withColumn("some", every(of(splits, "cell")))
+    keys = ["cell", "some", "block"]
     solved = left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInPandas(
         lambda q, v: _solve(q, v, count), "query_id long, vec_id long, score long"
     )
