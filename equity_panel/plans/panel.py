@@ -72,13 +72,6 @@ class Stores:
     def market_caps(self) -> DataFrame:
         return self.results["market_cap"].table
 
-    def failures(self) -> DataFrame:
-        out = None
-        for name, res in self.results.items():
-            f = res.failures.select(F.lit(name).alias("dataset"), "ticker", "error")
-            out = f if out is None else out.unionByName(f)
-        return out
-
 
 def refresh_all(spark: SparkSession, src: L.MarketSources, as_of: dt.date,
                 folder: str | None = None, markets: Sequence[str] = ("KOSPI",)) -> Stores:

@@ -143,11 +143,14 @@ def _returns_from(stored: DataFrame, merged: DataFrame, first_month: str) -> Dat
 
 def refresh(spark: SparkSession, src: L.MarketSources, ds: Dataset, store: str, as_of: dt.date,
             scratch: str, markets: Sequence[str] = ("KOSPI",), start: dt.date | None = None,
-            end: dt.date | None = None) -> RefreshResult:
+            end: dt.date | None = None, report: str | None = None) -> RefreshResult:
     """Upserts the landed rows due since the store's high-water mark.
 
     With an explicit `start` (and optionally `end`), that range is reloaded
-    whatever the mark says, e.g. to fill the gaps of failed requests.
+    whatever the mark says, e.g. to fill the gaps of failed requests. With
+    `report`, the failures of the window are saved there, in a folder of its
+    first day, before the store changes: once it has, a rerun no longer looks
+    at that window.
     """
     finish_pending(spark, store, ds.store_schema)
     calendar = L.market_days(spark, src)
@@ -165,6 +168,8 @@ def refresh(spark: SparkSession, src: L.MarketSources, ds: Dataset, store: str,
     tickers = dataset_universe(spark, src, ds, as_of, markets)
     fresh = new_rows(spark, src, ds, tickers, start, last_day)
     failures = window_failures(L.fetch_requests(spark, src), ds.name, tickers, start, last_day)
+    if report is not None:
+        failures.write.mode("overwrite").parquet(f"{report}/start={start}")
 
     first_month = start.strftime("%Y-%m")
     stored = scan_store(spark, store, ds.store_schema)

@@ -128,6 +128,14 @@ def _overwrite_months(spark: SparkSession, staged: str, store: str, schema: T.St
     )
 
 
+def store_version(spark: SparkSession, store: str) -> str:
+    """A text that changes with every confirmed rewrite of months of the store."""
+    done = _journal(spark, store).where(F.col("state") == "done").select("run_id").distinct()
+    row = done.agg(F.count("*").alias("n"),
+                   F.sum(F.xxhash64("run_id").cast("decimal(38,0)")).alias("ids")).first()
+    return f"{row.n}:{row.ids or 0}"
+
+
 def finish_pending(spark: SparkSession, store: str, schema: T.StructType) -> int:
     """Completes rewrites that were staged but not confirmed; returns how many."""
     journal = _journal(spark, store)

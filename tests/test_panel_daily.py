@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
+
 from equity_panel import schema as S
 from equity_panel.plans import daily as D
 from equity_panel.plans import panel as P
 from equity_panel.plans import quality as Q
 
-from .builders import bar, calendar, d, universe_row, write_tables
+from .builders import bar, calendar, d, ts, universe_row, write_tables
 
 UNIVERSE = [universe_row("000001", "삼성"), universe_row("000002", "SK"),
             universe_row("000003", "가나"), universe_row("000004", "Omega")]
@@ -77,3 +79,38 @@ def test_after_close_job_is_idempotent(spark):
     assert not second.features_written
     assert "loaded" not in set(second.refreshed.values())
     assert sorted(tuple(r) for r in second.features.collect()) == rows
+
+
+def test_after_close_job_stopped_before_the_features(spark, monkeypatch):
+    bars = [bar(1, i, day, t, 100 + i)
+            for i, (day, t) in enumerate([("2024-01-02", "000001"), ("2024-01-03", "000001"),
+                                          ("2024-01-02", "000002")])]
+    asked = (d("2024-01-02"), d("2024-01-04"), ts("2024-01-04T06:00:00"))
+    requests = [(1, "price", "000003", *asked, "timeout", None),
+                (1, "market_cap", "000001", *asked, "no answer", None)]
+    tables = {"fetch_requests": requests, "ticker_universe": UNIVERSE, "market_days": DAYS}
+    folder, src = write_tables(spark, price_bars=bars, **tables)
+    work = tempfile.mkdtemp(prefix="daily-", dir="/tmp")
+    whole = D.FE.feature_table
+
+    def run(stopped: bool):
+        def stop(panel):
+            raise KeyboardInterrupt
+        monkeypatch.setattr(D.FE, "feature_table", stop if stopped else whole)
+        if stopped:
+            with pytest.raises(KeyboardInterrupt):
+                D.daily_feature_refresh(spark, src, work, d("2024-01-05"))
+            return None
+        return D.daily_feature_refresh(spark, src, work, d("2024-01-05"))
+
+    run(stopped=True)
+    first = run(stopped=False)
+    failed = [("market_cap", "000001", "no answer"), ("price", "000003", "timeout")]
+    assert sorted(map(tuple, first.failures.collect())) == failed
+    assert first.features_written and first.features.count() == 3
+    # A late bar lands; the run that loads it stops before it writes features.
+    write_tables(spark, folder, price_bars=bars + [bar(2, 9, "2024-01-04", "000002", 120)], **tables)
+    run(stopped=True)
+    second = run(stopped=False)
+    assert second.features_written and second.features.count() == 4
+    assert sorted(map(tuple, second.failures.collect())) == failed
