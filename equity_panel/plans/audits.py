@@ -104,7 +104,10 @@ def reload_failed_ranges(requests: DataFrame, landed_keys: DataFrame, calendar:
         .where((F.col("listed_on").isNull() | (F.col("day") >= F.col("listed_on")))
                & (F.col("delisted_on").isNull() | (F.col("day") < F.col("delisted_on"))))
     )
-    keys = landed_keys.select("dataset", "ticker", F.col("trade_date").alias("day")).distinct()
+    # Only keys of tickers that failed can meet one of these days.
+    keys = landed_keys.select("dataset", "ticker", F.col("trade_date").alias("day")).join(
+        failed.select("dataset", "ticker"), ["dataset", "ticker"], "left_semi"
+    )
     missing = days.join(keys, ["dataset", "ticker", "day"], "left_anti")
     return (
         missing.groupBy("batch_id", "dataset", "ticker", "window_start", "window_end")
