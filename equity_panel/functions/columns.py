@@ -6,8 +6,6 @@ code generation.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -54,17 +52,6 @@ def month_start(date: Column | str) -> Column:
     return F.trunc(d, "month")
 
 
-def format_yyyymmdd(date: Column | str) -> Column:
-    """Date to the provider's eight-digit form."""
-    d = F.col(date) if isinstance(date, str) else date
-    return F.date_format(d, "yyyyMMdd")
-
-
-def parse_yyyymmdd(text: Column | str) -> Column:
-    t = F.col(text) if isinstance(text, str) else text
-    return F.to_date(t, "yyyyMMdd")
-
-
 def local_market_date(ts: Column | str, offset_hours: int = 9) -> Column:
     """Calendar date of an instant in market local time (UTC+9 by default).
 
@@ -73,9 +60,3 @@ def local_market_date(ts: Column | str, offset_hours: int = 9) -> Column:
     t = F.col(ts) if isinstance(ts, str) else ts
     days = F.floor((F.unix_seconds(t) + F.lit(offset_hours * 3600)) / F.lit(86400)).cast("int")
     return F.date_from_unix_date(days)
-
-
-def as_date(value: dt.date | str) -> dt.date:
-    if isinstance(value, dt.date):
-        return value
-    return dt.date.fromisoformat(value)

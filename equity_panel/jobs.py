@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from . import schema as S
-from .functions.columns import month_label
 from .operators.calendar import nearest_open_days
 from .operators.dedupe import keep_last
 from .operators.returns import with_cumulative_return, with_daily_return
@@ -263,10 +262,6 @@ def cumulative_return(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def month_of(df: DataFrame) -> DataFrame:
-    return df.withColumn("month", month_label("date"))
-
-
 # ---------------------------------------------------------------------------
 # Scaled features
 

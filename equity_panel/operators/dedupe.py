@@ -29,13 +29,3 @@ def keep_last(df: DataFrame, key: Sequence[str], arrival: Sequence[str] = ARRIVA
         .where(F.col("_arrival_rank") == 1)
         .drop("_arrival_rank")
     )
-
-
-def keep_first(df: DataFrame, key: Sequence[str], arrival: Sequence[str] = ARRIVAL) -> DataFrame:
-    """One row per `key`: the earliest arrival."""
-    w = Window.partitionBy(*key).orderBy(*[F.col(c).asc() for c in arrival])
-    return (
-        df.withColumn("_arrival_rank", F.row_number().over(w))
-        .where(F.col("_arrival_rank") == 1)
-        .drop("_arrival_rank")
-    )

@@ -100,11 +100,6 @@ def build(spark: SparkSession, src: L.MarketSources, as_of: dt.date, clean_rows:
     return clean(panel, exclusions(spark, src)) if clean_rows else panel
 
 
-def sort_series(df: DataFrame) -> DataFrame:
-    """Series order: by ticker, then date (the order of a ticker's history)."""
-    return df.orderBy(F.col("ticker").asc_nulls_last(), F.col("date").asc_nulls_last())
-
-
 def sort_panel(panel: DataFrame) -> DataFrame:
     """Panel order: name by code point with NULL last, then date, ticker, sector."""
     return panel.orderBy(F.col("name").asc_nulls_last(), F.col("date").asc_nulls_last(),

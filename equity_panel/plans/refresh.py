@@ -31,7 +31,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .. import schema as S
-from ..functions.columns import month_label
 from ..operators.calendar import end_day
 from ..operators.dedupe import keep_last
 from ..operators.returns import with_daily_return
@@ -234,8 +233,3 @@ def refresh_plan(spark: SparkSession, src: L.MarketSources, as_of: dt.date,
         F.coalesce(F.date_add(hwm, 1), F.date_sub(F.lit(as_of), LOOKBACK_DAYS)).alias("start_day"),
         (hwm.isNotNull() & end.isNotNull() & (hwm >= end)).alias("is_fresh"),
     )
-
-
-def stored_month(df: DataFrame) -> DataFrame:
-    """The store's rows with their month label, as kept on disk."""
-    return df.withColumn("month", month_label("date"))

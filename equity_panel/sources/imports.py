@@ -43,9 +43,3 @@ def read_pandas_store(spark: SparkSession, path: str, schema: T.StructType) -> D
             c = finite_or_null(c.cast("double"))
         cols.append(c.cast(f.dataType).alias(f.name))
     return renamed.select(*cols)
-
-
-def register_views(spark: SparkSession, tables: dict[str, DataFrame]) -> None:
-    """Exposes DataFrames (landed tables, stores, the panel) to `spark.sql` by name."""
-    for name, df in tables.items():
-        df.createOrReplaceTempView(name)

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .. import schema as S
-from ..functions.columns import month_label
 from ..operators.dedupe import keep_last
 from ..operators.returns import with_daily_return
 from ..sources.store import finish_pending, scan_store, write_months
@@ -88,7 +87,3 @@ def run_price_upsert(spark: SparkSession, feed: DataFrame, names: DataFrame, sto
 
 def stored_prices(spark: SparkSession, store: str) -> DataFrame:
     return scan_store(spark, store, STREAM_STORE).select(*S.PRICE_STORE.fieldNames())
-
-
-def store_months(df: DataFrame) -> DataFrame:
-    return df.withColumn("month", month_label("date"))
