@@ -113,6 +113,18 @@ def backfill_market_caps(spark: SparkSession, folder: str) -> DataFrame:
     return _backfill(spark, folder, "market_cap").table
 
 
+def reload_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """The price store after reloading 2024 for the tickers whose requests failed."""
+    src = sources(folder)
+    store = new_scratch(spark, "store-price")
+    _refresh(spark, folder, "price", store=store)
+    tickers = R.dataset_universe(spark, src, R.PRICES, AS_OF, (MARKET,))
+    failed = I.window_failures(L.fetch_requests(spark, src), "price", tickers, INGEST_START, INGEST_END)
+    arrived = L.reload_bars(spark, src).where(F.col("trade_date").between(F.lit(INGEST_START), F.lit(INGEST_END)))
+    R.reload_prices(spark, store, arrived, tickers.join(failed, "ticker", "left_semi"), f"{store}_staging")
+    return scan_store(spark, store, S.PRICE_STORE).drop("month")
+
+
 def refresh_window(spark: SparkSession, folder: str) -> DataFrame:
     """Per dataset: high-water mark of the landed table, end day, start day, freshness."""
     return R.refresh_plan(spark, sources(folder), AS_OF)

@@ -31,11 +31,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .. import schema as S
+from ..functions.columns import month_label
 from ..operators.calendar import end_day
 from ..operators.dedupe import keep_last
 from ..operators.returns import with_daily_return
 from ..sources import landed as L
-from ..sources.store import finish_pending, replace_store, scan_store, write_months
+from ..sources.store import (
+    finish_pending, last_stored_day, materialize, replace_store, scan_store, write_months,
+)
 from .ingest import exclusions, landed_rows, universe, window_failures
 
 LOOKBACK_DAYS = 365
@@ -81,11 +84,6 @@ def _no_failures(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], "ticker STRING, error STRING")
 
 
-def high_water_mark(spark: SparkSession, store: str, ds: Dataset):
-    row = scan_store(spark, store, ds.store_schema).agg(F.max("date").alias("m")).first()
-    return row.m if row else None
-
-
 def dataset_universe(spark: SparkSession, src: L.MarketSources, ds: Dataset, as_of: dt.date,
                      markets: Sequence[str], skip_excluded: bool | None = None) -> DataFrame:
     tickers = universe(L.ticker_universe(spark, src), as_of, markets)
@@ -157,7 +155,7 @@ def refresh(spark: SparkSession, src: L.MarketSources, ds: Dataset, store: str,
     if last_day is None:
         return RefreshResult(_store_table(spark, store, ds), _no_failures(spark), "no_open_day",
                              None, None)
-    mark = high_water_mark(spark, store, ds)
+    mark = last_stored_day(spark, store, ds.store_schema)
     if start is None:
         if mark is not None and mark >= last_day:
             return RefreshResult(_store_table(spark, store, ds), _no_failures(spark), "fresh",
@@ -191,6 +189,38 @@ def refresh(spark: SparkSession, src: L.MarketSources, ds: Dataset, store: str,
     return RefreshResult(_store_table(spark, store, ds), failures, status, start, last_day, n)
 
 
+def reload_prices(spark: SparkSession, store: str, arrived: DataFrame, tickers: DataFrame,
+                  scratch: str) -> int:
+    """Repairs a price store with rows that arrived for requests repeated later.
+
+    `arrived` holds landed bars and `tickers` the (ticker, name) to repair.
+    Per (date, ticker) the last arrival replaces the stored row, also with a
+    missing close, or is added; the returns of the repaired tickers follow from
+    the new closes. Months in which no row changes are not rewritten, so
+    repairing twice changes nothing. Returns the number of changed rows.
+    """
+    finish_pending(spark, store, S.PRICE_STORE)
+    latest = keep_last(arrived, ["trade_date", "ticker"]).drop("name")
+    fresh = latest.join(tickers.select("ticker", "name"), "ticker")
+    fresh = materialize(fresh.select(F.col("trade_date").alias("date"), "ticker", "name", "close"), "reloaded")
+    stored = scan_store(spark, store, S.PRICE_STORE)
+    repaired = fresh.select("ticker").distinct()
+    before = stored.join(repaired, "ticker", "left_semi")
+    merged = with_daily_return(_merge_newer(before, fresh, fresh.columns, keyed=True))
+    cols = S.PRICE_STORE.fieldNames()
+    old = before.select("date", "ticker", F.struct(*cols).alias("_old"))
+    after = merged.select(*cols).join(old, ["date", "ticker"], "left")
+    changed = ~F.col("_old").eqNullSafe(F.struct(*cols))
+    after = materialize(after.select(*cols, month_label("date").alias("month"), changed.alias("_changed")), "repaired")
+    # One short text per month of the store.
+    months = [r.month for r in after.where("_changed").select("month").distinct().collect()]
+    if not months:
+        return 0
+    others = stored.where(F.col("month").isin(months)).join(repaired, "ticker", "left_anti")
+    rows = others.withColumn("_changed", F.lit(False)).unionByName(after.where(F.col("month").isin(months)))
+    return write_months(spark, rows, store, S.PRICE_STORE, scratch, fresh_flag="_changed")
+
+
 def backfill(spark: SparkSession, src: L.MarketSources, ds: Dataset, store: str,
              as_of: dt.date, scratch: str, markets: Sequence[str] = ("KOSPI",)) -> RefreshResult:
     """Loads the 365 days through `as_of` itself and replaces the whole store.

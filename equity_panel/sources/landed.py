@@ -16,7 +16,7 @@ from .. import schema as S
 
 TABLES = (
     "price_bars", "fundamentals_raw", "market_caps_raw", "fetch_requests", "sector_sheet",
-    "exclusion_lists", "ticker_universe", "market_days",
+    "exclusion_lists", "ticker_universe", "market_days", "reload_bars",
 )
 
 
@@ -37,6 +37,7 @@ class MarketSources:
     exclusion_lists: str
     ticker_universe: str
     market_days: str
+    reload_bars: str
     sector_sheet_format: str = "parquet"
     sector_sheet_encoding: str = "EUC-KR"
     exclusion_format: str = "parquet"
@@ -58,6 +59,11 @@ def price_bars(spark: SparkSession, src: MarketSources) -> DataFrame:
     return spark.read.schema(S.PRICE_BARS).parquet(src.price_bars)
 
 
+def reload_bars(spark: SparkSession, src: MarketSources) -> DataFrame:
+    """Bars sent in answer to repeated price requests."""
+    return spark.read.schema(S.PRICE_BARS).parquet(src.reload_bars)
+
+
 def fundamentals_raw(spark: SparkSession, src: MarketSources) -> DataFrame:
     return spark.read.schema(S.FUNDAMENTALS_RAW).parquet(src.fundamentals_raw)
 

@@ -4,12 +4,16 @@ A store is a Parquet dataset partitioned by `month` ('yyyy-MM'). Rewrites use
 dynamic partition overwrite, so only the months present in the new rows are
 replaced. Because a refresh reads the store it rewrites, merged rows are first
 staged in the scratch area and the overwrite reads the staged copy. A small
-journal under `<store>/_journal` records each staged rewrite and its
+journal beside the store, `<store>_journal`, records each staged rewrite and its
 completion, so a run that stopped between the two is finished by the next one.
+It is no part of the store, so replacing the whole store leaves it in place.
+A staged copy is removed once its rewrite is confirmed.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import re
 import tempfile
 import uuid
 
@@ -20,8 +24,11 @@ from pyspark.sql import types as T
 
 from ..functions.columns import finite_or_null, month_label
 
-_JOURNAL = "_journal"
-_JOURNAL_SCHEMA = T.StructType([T.StructField(n, T.StringType()) for n in ("run_id", "state", "staged")])
+_JOURNAL_SCHEMA = T.StructType(
+    [T.StructField(n, T.StringType()) for n in ("run_id", "state", "staged", "overwrite")]
+)
+# Spark's names for replacing the months at hand, and for replacing everything.
+_MONTHS, _WHOLE = "dynamic", "static"
 
 
 def scratch_root(spark: SparkSession) -> str:
@@ -105,24 +112,43 @@ def _clustered(rows: DataFrame) -> DataFrame:
     return rows.sortWithinPartitions("month", "ticker", "date")
 
 
+def last_stored_day(spark: SparkSession, store: str, schema: T.StructType) -> dt.date | None:
+    """The latest date of a store, read from its last month alone.
+
+    Which months exist is known from the file names, so no older month is read.
+    """
+    stored = scan_store(spark, store, schema)
+    months = [m for f in stored.inputFiles() for m in re.findall(r"/month=([^/]+)/", f)]
+    if not months:
+        return None
+    return stored.where(F.col("month") == max(months)).agg(F.max("date")).first()[0]
+
+
+def _path(spark: SparkSession, folder: str):
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
 def _journal(spark: SparkSession, store: str) -> DataFrame:
-    return scan_table(spark, f"{store}/{_JOURNAL}", _JOURNAL_SCHEMA)
+    return scan_table(spark, f"{store}_journal", _JOURNAL_SCHEMA)
 
 
-def _note(spark: SparkSession, store: str, run_id: str, state: str, staged: str) -> None:
+def _note(spark: SparkSession, store: str, run_id: str, state: str, staged: str,
+          overwrite: str) -> None:
     (
-        spark.createDataFrame([(run_id, state, staged)], _JOURNAL_SCHEMA)
+        spark.createDataFrame([(run_id, state, staged, overwrite)], _JOURNAL_SCHEMA)
         .coalesce(1)
         .write.mode("append")
-        .parquet(f"{store}/{_JOURNAL}")
+        .parquet(f"{store}_journal")
     )
 
 
-def _overwrite_months(spark: SparkSession, staged: str, store: str, schema: T.StructType) -> None:
+def _overwrite(spark: SparkSession, staged: str, store: str, schema: T.StructType,
+               overwrite: str) -> None:
     (
         spark.read.schema(_with_month_schema(schema)).parquet(staged)
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .option("partitionOverwriteMode", overwrite)  # whatever the session says
         .partitionBy("month")
         .parquet(store)
     )
@@ -140,15 +166,15 @@ def finish_pending(spark: SparkSession, store: str, schema: T.StructType) -> int
     """Completes rewrites that were staged but not confirmed; returns how many."""
     journal = _journal(spark, store)
     pending = (
-        journal.groupBy("run_id", "staged")
+        journal.groupBy("run_id", "staged", "overwrite")
         .agg(F.max(F.when(F.col("state") == "done", 1).otherwise(0)).alias("done"))
         .where(F.col("done") == 0)
-        .select("run_id", "staged")
+        .select("run_id", "staged", "overwrite")
         .collect()  # one row per interrupted run: a handful at most
     )
     for row in pending:
-        _overwrite_months(spark, row.staged, store, schema)
-        _note(spark, store, row.run_id, "done", row.staged)
+        _overwrite(spark, row.staged, store, schema, row.overwrite)
+        _note(spark, store, row.run_id, "done", row.staged, row.overwrite)
     return len(pending)
 
 
@@ -176,32 +202,44 @@ def write_months(spark: SparkSession, rows: DataFrame, store: str, schema: T.Str
     total, n, months = staged_df.agg(
         F.count("*"), F.count_if(F.col(fresh_flag) if fresh_flag else F.lit(True)), F.collect_set("month")
     ).first()
-    if n == 0:
-        return 0
-    _note(spark, store, run_id, "staged", staged)
-    _overwrite_months(spark, staged, store, schema)
-    written = scan_store(spark, store, schema, months).count()
-    if written != total:
-        raise RuntimeError(f"{store} has {written} rows in the months written, not {total}")
-    _note(spark, store, run_id, "done", staged)
+    if n:
+        _confirmed(spark, run_id, staged, store, schema, _MONTHS, total, months)
+    _remove(spark, staged)
     return n
 
 
 def replace_store(spark: SparkSession, rows: DataFrame, store: str, schema: T.StructType,
                   scratch: str) -> int:
-    """Replaces the whole store with `rows` (a backfill), staging them first."""
+    """Replaces the whole store with `rows` (a backfill), staging them first.
+
+    A run stopped on the way is finished by the next one, as with `write_months`.
+    """
+    finish_pending(spark, store, schema)  # else an older rewrite would later undo this one
     run_id = uuid.uuid4().hex
     staged = f"{scratch}/staged-{run_id}"
     out = _clustered(rows.select(*schema.fieldNames(), month_label("date").alias("month")))
     out.write.mode("errorifexists").partitionBy("month").parquet(staged)
-    staged_df = spark.read.schema(_with_month_schema(schema)).parquet(staged)
-    (
-        staged_df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")  # whatever the session says, old months go
-        .partitionBy("month")
-        .parquet(store)
-    )
-    return spark.read.schema(_with_month_schema(schema)).parquet(store).count()
+    total = spark.read.schema(_with_month_schema(schema)).parquet(staged).count()
+    _confirmed(spark, run_id, staged, store, schema, _WHOLE, total)
+    _remove(spark, staged)
+    return total
+
+
+def _confirmed(spark: SparkSession, run_id: str, staged: str, store: str, schema: T.StructType,
+               overwrite: str, total: int, months: list[str] | None = None) -> None:
+    """Moves a staged copy into the store between two journal notes, and counts it there."""
+    _note(spark, store, run_id, "staged", staged, overwrite)
+    _overwrite(spark, staged, store, schema, overwrite)
+    written = scan_store(spark, store, schema, months).count()
+    if written != total:
+        raise RuntimeError(f"{store} has {written} rows where {total} were written")
+    _note(spark, store, run_id, "done", staged, overwrite)
+
+
+def _remove(spark: SparkSession, staged: str) -> None:
+    """Removes a staged copy that this run made and no longer needs."""
+    files, path = _path(spark, staged)
+    files.delete(path, True)
 
 
 def materialize(df: DataFrame, label: str) -> DataFrame:
@@ -209,9 +247,12 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
 
     Cuts the lineage of a plan that is read several times (such as the panel
     feeding the scalers), and keeps later scans columnar and pruned. The copy
-    sits in the shared checkpoint folder, so losing an executor loses nothing.
+    sits in the shared checkpoint folder, so losing an executor loses nothing,
+    and is removed when the session ends.
     """
     spark = df.sparkSession
     path = new_scratch(spark, label)
     df.write.mode("errorifexists").parquet(path)
+    files, made = _path(spark, path)
+    files.deleteOnExit(made)
     return spark.read.schema(df.schema).parquet(path)

@@ -22,6 +22,7 @@ SCHEMAS = {
     "exclusion_lists": S.EXCLUSION_LISTS,
     "ticker_universe": S.TICKER_UNIVERSE,
     "market_days": S.MARKET_DAYS,
+    "reload_bars": S.PRICE_BARS,
 }
 
 

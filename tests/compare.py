@@ -11,7 +11,7 @@ import pandas as pd
 
 TABLES = (
     "price_bars", "fundamentals_raw", "market_caps_raw", "fetch_requests", "sector_sheet",
-    "exclusion_lists", "ticker_universe", "market_days",
+    "exclusion_lists", "ticker_universe", "market_days", "reload_bars",
 )
 
 

@@ -137,7 +137,7 @@ def test_stopped_rewrite_is_finished_by_the_next_run(spark):
                                  "date date, ticker string, name string, close bigint, "
                                  "return_pct double, month string")
     rows.write.partitionBy("month").parquet(staged)
-    ST._note(spark, store, "manual", "staged", staged)
+    ST._note(spark, store, "manual", "staged", staged, "dynamic")
     assert ST.finish_pending(spark, store, S.PRICE_STORE) == 1
     got = {(r.date, r.close) for r in ST.scan_store(spark, store, S.PRICE_STORE).collect()}
     assert got == {(d("2024-01-11"), 120)}
@@ -164,3 +164,42 @@ def test_backfill_leaves_no_old_month_when_the_session_overwrites_dynamically(sp
         assert ST.replace_store(spark, rows("2024-01-03"), store, S.PRICE_STORE, scratch) == 1
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
+
+
+def test_stopped_backfill_is_finished_by_the_next_run(spark):
+    store, scratch = _store()
+    row = (d("2023-12-28"), "000001", "Alpha", 100, None)
+    ST.replace_store(spark, spark.createDataFrame([row], S.PRICE_STORE), store, S.PRICE_STORE, scratch)
+    staged = os.path.join(scratch, "staged-manual")
+    new = spark.createDataFrame([(d("2024-01-03"), *row[1:], "2024-01")], ST._with_month_schema(S.PRICE_STORE))
+    new.write.partitionBy("month").parquet(staged)
+    ST._note(spark, store, "manual", "staged", staged, "static")
+    assert ST.finish_pending(spark, store, S.PRICE_STORE) == 1
+    assert [r.date for r in ST.scan_store(spark, store, S.PRICE_STORE).collect()] == [d("2024-01-03")]
+    assert ST.last_stored_day(spark, store, S.PRICE_STORE) == d("2024-01-03")
+
+
+def test_reload_repairs_a_gap_and_the_next_return(spark):
+    bars = [bar(1, 0, "2024-01-10", "000001", 100), bar(1, 1, "2024-02-12", "000001", 150),
+            bar(1, 2, "2024-03-12", "000001", 300), bar(1, 3, "2024-01-10", "000002", 10),
+            bar(1, 4, "2024-02-12", "000002", 20)]
+    _, src = write_tables(spark, price_bars=bars, ticker_universe=UNIVERSE, market_days=DAYS)
+    store, scratch = _store()
+    R.refresh(spark, src, R.PRICES, store, d("2024-03-14"), scratch)
+    files = lambda month: sorted(os.listdir(os.path.join(store, f"month={month}")))
+    january, march = files("2024-01"), files("2024-03")
+    # February 9 was missing and arrives twice; ticker 000002 is not among those to repair.
+    late = spark.createDataFrame([bar(7, 0, "2024-02-09", "000001", 110), bar(7, 1, "2024-02-09", "000001", 120),
+                                  bar(7, 2, "2024-02-12", "000002", 99)], S.PRICE_BARS)
+    tickers = spark.createDataFrame([("000001", "Alpha")], "ticker string, name string")
+    assert R.reload_prices(spark, store, late, tickers, scratch) == 2
+    got = {(str(r.date), r.ticker): (r.close, r.return_pct and round(r.return_pct, 6))
+           for r in ST.scan_store(spark, store, S.PRICE_STORE).collect()}
+    assert got == {("2024-01-10", "000001"): (100, None), ("2024-02-09", "000001"): (120, 20.0),
+                   ("2024-02-12", "000001"): (150, 25.0), ("2024-03-12", "000001"): (300, 100.0),
+                   ("2024-01-10", "000002"): (10, None), ("2024-02-12", "000002"): (20, 100.0)}
+    assert (files("2024-01"), files("2024-03")) == (january, march)
+    february = files("2024-02")
+    assert R.reload_prices(spark, store, late, tickers, scratch) == 0
+    assert files("2024-02") == february
+    assert not [f for f in os.listdir(scratch) if f.startswith("staged-")]
