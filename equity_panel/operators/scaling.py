@@ -85,6 +85,8 @@ PROSE_SCALERS = (
 # Groupings whose groups stay small (one ticker's trading days), where Spark's
 # own exact percentile is cheapest.
 BOUNDED_GROUPINGS = ("ticker",)
+# With approximate quartiles, groups of up to this many values still get exact ones.
+SMALL_GROUP = 10_000
 
 
 def _stat(name: str, scaler: Scaler) -> str:
@@ -94,17 +96,15 @@ def _stat(name: str, scaler: Scaler) -> str:
 def _quantile_table(long: DataFrame, key: str, grouping: str, quantiles: str,
                     approx_above: int | None) -> DataFrame:
     keys = ["_feature", key]
-    if quantiles == "approx":
-        return approx_quantiles(long, "_x", keys)
-    if grouping in BOUNDED_GROUPINGS:
+    if grouping in BOUNDED_GROUPINGS and quantiles == "exact":
         return bounded_group_quantiles(long, "_x", keys)
-    exact = exact_quantiles(long, "_x", keys)
-    if approx_above is None:
-        return exact
-    # Exact for groups up to `approx_above` values, approximate beyond.
+    if quantiles == "exact" and approx_above is None:
+        return exact_quantiles(long, "_x", keys)
+    # A sketch gives no values between two neighbours, which matters in small groups only.
+    limit = SMALL_GROUP if approx_above is None else approx_above
     approx = approx_quantiles(long, "_x", keys)
-    big = approx.where(F.col("n") > approx_above)
-    return exact.where(F.col("n") <= approx_above).unionByName(big)
+    small = long.join(approx.where(F.col("n") <= limit).select(*keys), keys, "left_semi")
+    return bounded_group_quantiles(small, "_x", keys).unionByName(approx.where(F.col("n") > limit))
 
 
 def fit(df: DataFrame, scalers: Sequence[Scaler], all_stats: bool = False,

@@ -13,9 +13,9 @@ scheduled day. The replay below reproduces it exactly in one pass:
   B_k, so a small per-day table (first batch that carried the day) is enough
   to step through all runs on the driver and fix every run's window and the
   mark after it; the table has one row per trade day, however many tickers;
-* each landed bar then finds, by an equi-join on its trade day with the runs
-  whose windows contain that day, the first run that could load it; per key
-  the earliest such run is the loading run, and its last visible arrival wins.
+* a day is loaded by the one run that moves the mark past it, for all tickers
+  alike, so a landed bar finds that run by its trade day; of the arrivals that
+  the run could see, the last one wins.
 
 The run plan (windows and marks) and the loaded rows are persisted as steps
 of a journal, so a stopped replay resumes at the first unfinished step.
@@ -26,10 +26,11 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..operators.dedupe import keep_last
 from ..operators.returns import with_daily_return
 from ..sources import landed as L
 from ..sources.store import scan_table
@@ -70,30 +71,14 @@ def run_plan(spark: SparkSession, requests: DataFrame, bars: DataFrame) -> DataF
 
 def replayed_rows(bars: DataFrame, plan: DataFrame) -> DataFrame:
     """(date, ticker, close, loaded_by) of every key some run loaded."""
-    # Day -> runs whose window holds it: bounded by calendar days times overlapping runs.
-    covering = (
-        plan.where(F.col("start") <= F.col("window_end"))
-        .select("run", "last_batch",
-                F.explode(F.sequence("start", "window_end")).alias("trade_date"))
-        .groupBy("trade_date")
-        .agg(F.array_sort(F.collect_list(F.struct("run", "last_batch"))).alias("_runs"))
+    # One row per loaded day: after its run the mark has passed it for good.
+    days = plan.where(F.col("mark_after") >= F.col("start")).select(
+        F.col("last_batch").alias("loaded_by"),
+        F.explode(F.sequence("start", "mark_after")).alias("trade_date"),
     )
-    tagged = bars.join(F.broadcast(covering), "trade_date").withColumn(
-        "_first",
-        F.get(F.filter("_runs", lambda r: r["last_batch"] >= F.col("batch_id")), 0),
-    ).where(F.col("_first").isNotNull())
-    key = Window.partitionBy("trade_date", "ticker")
-    loading = F.min(F.col("_first.run")).over(key)
-    visible = tagged.withColumn("_load", loading).withColumn(
-        "_limit", F.get(F.filter("_runs", lambda r: r["run"] == F.col("_load")), 0)["last_batch"]
-    ).where(F.col("batch_id") <= F.col("_limit"))
-    last = Window.partitionBy("trade_date", "ticker").orderBy(F.col("batch_id").desc(),
-                                                              F.col("seq").desc())
-    return (
-        visible.withColumn("_rank", F.row_number().over(last))
-        .where(F.col("_rank") == 1)
-        .select(F.col("trade_date").alias("date"), "ticker", "close",
-                F.col("_limit").alias("loaded_by"))
+    visible = bars.join(F.broadcast(days), "trade_date").where(F.col("batch_id") <= F.col("loaded_by"))
+    return keep_last(visible, ["trade_date", "ticker"]).select(
+        F.col("trade_date").alias("date"), "ticker", "close", "loaded_by"
     )
 
 

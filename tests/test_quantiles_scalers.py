@@ -94,3 +94,10 @@ def test_quantile_strategies_agree_on_small_groups(spark):
     assert exact == bounded == {"a": (1.75, 3.0, 28.0), "b": (3.0, 3.0, 6.0)}
     approx = {r.g: r.n for r in approx_quantiles(df, "x", ["g"]).collect()}
     assert approx == {"a": 4, "b": 3}
+
+
+@pytest.mark.parametrize("by", [None, "g"])
+def test_approximate_quartiles_are_exact_in_a_small_group(spark, by):
+    df = _frame(spark, {"a": [1, 2, 4, 100]})
+    scaled = SC.scale(df, [SC.Scaler("y", "x", "robust", by)], quantiles="approx").orderBy("x").collect()
+    _check([r.y for r in scaled], [-2 / 26.25, -1 / 26.25, 1 / 26.25, 97 / 26.25])
