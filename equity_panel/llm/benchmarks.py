@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .words import Words, slices, windows
+from .words import LOWER, Words, slices, windows
 
 WINDOW = 8
 #: Words of a window that must not be placeholders, and the part of an item's windows that makes a leak.
@@ -36,22 +36,19 @@ NUMBER, NAME, UNIT = (np.uint64(k) for k in (1, 2, 3))
 _WINDOW = "id long, place int, window long, slots array<long>"
 
 
-def _lower(texts: pa.Array) -> Words:
-    """Words with A-Z and the accented capitals of Western Europe in lower case."""
-    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
-    if len(data) and (data == 0xC3).any():
-        low = data.copy()
-        at = np.flatnonzero((data[:-1] == 0xC3) & (data[1:] >= 0x80) & (data[1:] <= 0x9E) & (data[1:] != 0x97)) + 1
-        low[at] += 0x20
-        parts = texts.buffers()
-        texts = pa.Array.from_buffers(texts.type, len(texts), [parts[0], parts[1], pa.py_buffer(low)], offset=texts.offset)
-    return Words(texts, lower=True, gaps=_GAPS)
+def _lower(data: np.ndarray) -> np.ndarray:
+    """Text bytes with A-Z and the accented capitals of Western Europe in lower case."""
+    low = LOWER[data]
+    at = np.flatnonzero(data[:-1] == 0xC3) + 1
+    low[at[(data[at] <= 0x9E) & (data[at] != 0x97)]] += 0x20
+    return low
 
 
 def template(texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
-    """The words, their template, and which of them are placeholders."""
-    plain, words = Words(texts, gaps=_GAPS), _lower(texts)
-    data, starts, ends = plain.data, plain.starts, plain.ends
+    """The words, hashed in lower case, their template, and which of them are placeholders."""
+    words = Words(texts, gaps=_GAPS)
+    data, starts, ends = words.data, words.starts, words.ends
+    words.hashes = words.hashed(_lower(data))
     out = words.hashes.copy()
     if not len(out):
         return words, out, np.zeros(0, bool)

@@ -8,7 +8,7 @@ batches with numpy, so no Python code runs per word.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -79,14 +79,22 @@ class Words:
         self.starts = np.flatnonzero(begins)
         self.ends = np.flatnonzero(finishes) + 1
         self.first = np.searchsorted(self.starts, bounds)
-        self.hashes = np.empty(len(self.starts), np.uint64)
+
+    @cached_property
+    def hashes(self) -> np.ndarray:
+        return self.hashed(self.data)
+
+    def hashed(self, data: np.ndarray) -> np.ndarray:
+        """One value per word, from other bytes in the places of this text's own."""
+        out = np.empty(len(self.starts), np.uint64)
         at = 0
         while at < len(self.starts):
             left = int(self.starts[at])
             upto = max(at + 1, int(np.searchsorted(self.ends, left + SLICE_BYTES, "right")))
             right = int(self.ends[upto - 1])
-            self.hashes[at:upto] = _hash_slice(self.data[left:right], self.starts[at:upto] - left, self.ends[at:upto] - left)
+            out[at:upto] = _hash_slice(data[left:right], self.starts[at:upto] - left, self.ends[at:upto] - left)
             at = upto
+        return out
 
 
 def windows(hashes: np.ndarray, length: int) -> np.ndarray:
