@@ -110,8 +110,10 @@ def test_token_counts_and_packing_equal_the_tokenizer(spark):
         assert after == (offset + length if s == t else 0) and (s == t or offset + length == 2048)
 
 
-def test_packing_keeps_the_mixture(spark):
-    rows = [(k, "one two three four " * 20, "big" if k % 4 else "small") for k in range(2000)]
+@pytest.mark.parametrize("count", [2000, 30000])
+def test_packing_keeps_the_mixture(spark, count):
+    # The larger table has more tokens than a task holds at once.
+    rows = [(k, "one two three four " * 20, "big" if k % 4 else "small") for k in range(count)]
     docs = spark.createDataFrame(sorted(rows, key=lambda r: r[2]), "doc_id long, text string, source string").coalesce(1)
     small = Counter()
     for r in packed(docs).collect():
