@@ -4,7 +4,8 @@ Every page votes for the container that holds most of its running text, named by
 the path of tags and classes that leads to it, without numbers. A host's pages
 share their layout, so the path with most votes is right also for pages whose
 own text is short or odd. Each page is then read at the winning path, or at its
-own best container if it lacks that path.
+own best container if it lacks that path. As the container with most text may be
+one section, list or table of the article, it is widened to the whole article.
 """
 
 from __future__ import annotations
@@ -101,8 +102,27 @@ class Blocks(HTMLParser):
             self.linked += len(data)
 
 
+def within(path: str, top: str) -> bool:
+    return path == top or path.startswith(top + "/")
+
+
+def whole_article(blocks: list[tuple[str, str, int]], path: str) -> str:
+    """The container of the article that path is a part of.
+
+    That is the outermost article element around path, or else main, or else the
+    outermost container inside the body; and beyond it every container that has
+    running text of its own, outside of inner containers.
+    """
+    steps = path.split("/")
+    tags = [s.partition(".")[0] for s in steps]
+    body = max((k for k, t in enumerate(tags) if t in ("", "html", "body")), default=0)
+    size = next((tags.index(t) + 1 for t in ("article", "main") if t in tags), min(body + 2, len(steps)))
+    own = {p for p, text, linked in blocks if len(text) > 2 * linked}
+    return "/".join(steps[: next((k for k in range(1, size) if "/".join(steps[:k]) in own), size)])
+
+
 def best_path(blocks: list[tuple[str, str, int]]) -> str:
-    """The deepest container that holds most of the running text of a page."""
+    """The container of the article that holds most of the running text of a page."""
     total: dict[str, float] = defaultdict(float)
     for path, text, linked in blocks:
         worth = max(0, len(text) - 2 * linked)
@@ -112,13 +132,16 @@ def best_path(blocks: list[tuple[str, str, int]]) -> str:
                 break
             path = path.rpartition("/")[0]
     most = total.get(PAGE, 0)
-    return max((p for p, n in total.items() if n >= 0.7 * most), key=lambda p: (p.count("/"), total[p]), default=PAGE)
+    deepest = max((p for p, n in total.items() if n >= 0.7 * most), key=lambda p: (p.count("/"), total[p]), default=PAGE)
+    return whole_article(blocks, deepest)
 
 
 def text_at(blocks: list[tuple[str, str, int]], path: str | None) -> str:
-    """The blocks inside path, or inside the page's own best container if there are none."""
-    inside = lambda top: [t for p, t, _ in blocks if p == top or p.startswith(top + "/")]
-    return "\n\n".join((path is not None and inside(path)) or inside(best_path(blocks)))
+    """The blocks of the article at path, or of the page's own best container if there are none."""
+    if path is None or not any(within(p, path) for p, _, _ in blocks):
+        path = best_path(blocks)
+    top = whole_article(blocks, path)
+    return "\n\n".join(t for p, t, _ in blocks if within(p, top))
 
 
 def _votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from equity_panel.llm import languages, toxicity
-from equity_panel.llm.articles import with_article_text
+from equity_panel.llm.articles import Blocks, best_path, text_at, with_article_text
 from equity_panel.llm.benchmarks import benchmark_leaks
 from equity_panel.llm.components import components
 from equity_panel.llm.licences import licence_notices
@@ -149,6 +149,18 @@ def test_article_texts_use_the_layout_of_the_host(spark):
     assert found[8] == "A & B\n\nShort." and found[9] == "Only this" and found[10] == ""
 
 
+@pytest.mark.parametrize("part", ["<section><p>{}</p></section>", "<ul><li>{}</li></ul>", "<table><tr><td>{}</td></tr></table>", "<div class=more><div><p>{}</p></div></div>"])
+@pytest.mark.parametrize("around", ["<article>{}</article>", "<div class=post>{}</div>", "{}"])
+def test_articles_with_a_dominant_part_are_whole(part, around):
+    # Made-up pages; the inner part has most of the text.
+    long = "long text " * 40
+    page = "<body><nav>Home</nav>" + around.format("<p>First words.</p>" + part.format(long.strip()) + "<div class=end><p>Last words.</p></div>") + "<footer>f</footer></body>"
+    blocks = Blocks(page).blocks
+    wanted = f"First words.\n\n{long.strip()}\n\nLast words."
+    assert text_at(blocks, None) == text_at(blocks, best_path(blocks)) == wanted
+    assert text_at(blocks, max((p for p, _, _ in blocks), key=len)) == wanted
+
+
 def test_maximal_segments_equal_a_search_of_all_ranges():
     rng = random.Random(3)
     for _ in range(50):
