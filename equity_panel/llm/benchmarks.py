@@ -3,9 +3,9 @@
 Texts are reduced to templates: numbers, units behind a number, and names
 (capitalised words inside a sentence) become placeholders, all other words lose
 case and punctuation. Windows of a template that also occur in an item's
-template are joined by hash. What stands for the placeholders must then be
-exchanged consistently: one name for one name throughout the passage. Otherwise
-the passage only looks alike.
+template are joined by hash. Names must then be exchanged consistently: one name
+for one name throughout the passage. Otherwise the passage only looks alike.
+Numbers and units change each on their own, as equal ones need not belong together.
 
 A bitmap of fixed size tells tasks which windows cannot be in any item, so that
 hardly more than true matches are shuffled.
@@ -79,7 +79,9 @@ def _windows(batches: Iterator[pa.RecordBatch], wanted=None) -> Iterator[pa.Reco
         if bits is not None:
             good &= bits[(found % np.uint64(BITS)).astype(np.int64)]
         at = np.flatnonzero(good)
-        values = np.where(slot, words.hashes, 0)[at[:, None] + np.arange(WINDOW)].view(np.int64) if len(at) else np.zeros((0, WINDOW), np.int64)
+        # The last two bits tell names (1) from numbers and units (2).
+        kind = np.where(marks == NAME, np.uint64(1), np.uint64(2))
+        values = np.where(slot, words.hashes & ~np.uint64(3) | kind, np.uint64(0))[at[:, None] + np.arange(WINDOW)].view(np.int64) if len(at) else np.zeros((0, WINDOW), np.int64)
         yield pa.record_batch(
             [
                 part.column("id").take(pa.array(row[at])),
@@ -114,8 +116,9 @@ def benchmark_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     along = met.groupBy("doc_id", "item_id", (F.col("place") - F.col("at")).alias("shift")).agg(
         F.collect_set("at").alias("places"), F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs"), F.first("size").alias("size")
     )
-    kinds = lambda side: F.size(F.array_distinct(F.transform("pairs", lambda x: x[side])))
-    consistent = (kinds("slots") == F.size("pairs")) & (kinds("asked") == F.size("pairs"))
+    names = F.filter("pairs", lambda x: x["slots"].bitwiseAND(1) == 1)
+    kinds = lambda side: F.size(F.array_distinct(F.transform(names, lambda x: x[side])))
+    consistent = (kinds("slots") == F.size(names)) & (kinds("asked") == F.size(names))
     changed = F.exists("pairs", lambda x: x["slots"] != x["asked"])
     passages = along.where(consistent).select("doc_id", "item_id", "places", "size", changed.alias("changed"))
     found = passages.groupBy("doc_id", "item_id").agg(

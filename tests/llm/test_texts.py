@@ -133,6 +133,15 @@ def test_benchmark_items_with_other_names_and_numbers(spark):
     assert changed[1] is False and changed[3] is True and not {4, 5, 6, 7} & set(changed)
 
 
+def test_benchmark_numbers_change_each_on_their_own(spark):
+    # Made-up questions.
+    item = "In the morning Peter buys {} apples and {} pears for the whole class, how many pieces of fruit does he have then?"
+    items = [(1, item.format(3, 3)), (2, item.replace("morning", "evening").replace("class", "team").replace("fruit", "food").format(3, 5))]
+    docs = [(1, item.format(4, 5)), (2, items[1][1].replace("3", "4").replace("5", "4"))]
+    found = benchmark_leaks(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id, r.covered, r.changed) for r in found.collect()} >= {(1, 1, 1.0, True), (2, 2, 1.0, True)}
+
+
 def test_licence_notices(spark):
     docs = [(1, "Code here.\nreleased under the MIT licence? No: Released under the MIT License."), (2, "Licensed under CC BY-NC 4.0."), (3, "nothing licensed"), (4, None), (5, "MIT")]
     found = {r.doc_id: [n.licence for n in r.notices] for r in licence_notices(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
