@@ -7,6 +7,9 @@ template are joined by hash. Names must then be exchanged consistently: one name
 for one name throughout the passage. Otherwise the passage only looks alike.
 Numbers and units change each on their own, as equal ones need not belong together.
 
+Items that are too short for a window, or have too many placeholders in each, are
+looked for word by word: in exact windows, of all their words if they are short.
+
 A bitmap of fixed size tells tasks which windows cannot be in any item, so that
 hardly more than true matches are shuffled.
 """
@@ -33,7 +36,7 @@ _GAPS[48:58] = _GAPS[65:91] = _GAPS[97:123] = _GAPS[128:] = False
 _ENDS = np.zeros(256, np.int64)
 _ENDS[[ord(c) for c in ".!?:;\n\"|"]] = 1
 NUMBER, NAME, UNIT = (np.uint64(k) for k in (1, 2, 3))
-_WINDOW = "id long, place int, window long, slots array<long>"
+_WINDOW = "id long, place int, window long, slots array<long>, exact int"
 
 
 def _lower(data: np.ndarray) -> np.ndarray:
@@ -69,28 +72,42 @@ def template(texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
 
 
 def _windows(batches: Iterator[pa.RecordBatch], wanted=None) -> Iterator[pa.RecordBatch]:
-    bits = wanted.value if wanted else None
+    """Windows of templates, and exact ones: of wanted lengths, or else of the texts that have no others."""
+    bits, lengths = wanted.value if wanted else (None, range(1, WINDOW + 1))
     for part in (s for b in batches for s in slices(b, "text")):
         words, marks, slot = template(part.column("text").cast(pa.string()))
+        count = np.diff(words.first)
+        row = np.repeat(np.arange(part.num_rows), count)
+
+        def chosen(found: np.ndarray, length: int, good) -> np.ndarray:
+            good = good & (row[: len(found)] == row[length - 1 :][: len(found)])
+            return np.flatnonzero(good & bits[(found % np.uint64(BITS)).astype(np.int64)] if bits is not None else good)
+
+        def rows(at: np.ndarray, found: np.ndarray, values: np.ndarray, exact: int) -> pa.RecordBatch:
+            return pa.record_batch(
+                [
+                    part.column("id").take(pa.array(row[at])),
+                    pa.array((at - words.first[row[at]]).astype(np.int32)),
+                    pa.array(found[at].view(np.int64)),
+                    pa.ListArray.from_arrays(np.arange(len(at) + 1, dtype=np.int32) * values.shape[1], values.ravel()),
+                    pa.array(np.full(len(at), exact, np.int32)),
+                ],
+                ["id", "place", "window", "slots", "exact"],
+            )
+
         found = windows(marks, WINDOW)
-        row = np.repeat(np.arange(part.num_rows), np.diff(words.first))
         slots = np.r_[0, np.cumsum(slot)]
-        good = (row[: len(found)] == row[WINDOW - 1 :]) & (slots[WINDOW:] - slots[:-WINDOW] <= WINDOW - LITERAL) if len(found) else np.zeros(0, bool)
-        if bits is not None:
-            good &= bits[(found % np.uint64(BITS)).astype(np.int64)]
-        at = np.flatnonzero(good)
+        at = chosen(found, WINDOW, slots[WINDOW:] - slots[:-WINDOW] <= WINDOW - LITERAL if len(found) else np.zeros(0, bool))
         # The last two bits tell names (1) from numbers and units (2).
         kind = np.where(marks == NAME, np.uint64(1), np.uint64(2))
         values = np.where(slot, words.hashes & ~np.uint64(3) | kind, np.uint64(0))[at[:, None] + np.arange(WINDOW)].view(np.int64) if len(at) else np.zeros((0, WINDOW), np.int64)
-        yield pa.record_batch(
-            [
-                part.column("id").take(pa.array(row[at])),
-                pa.array((at - words.first[row[at]]).astype(np.int32)),
-                pa.array(found[at].view(np.int64)),
-                pa.ListArray.from_arrays(np.arange(len(at) + 1, dtype=np.int32) * WINDOW, values.ravel()),
-            ],
-            ["id", "place", "window", "slots"],
-        )
+        yield rows(at, found, values, 0)
+        without = np.bincount(row[at], minlength=part.num_rows) == 0
+        for length in lengths:
+            found = windows(words.hashes, length) ^ np.uint64(length)
+            at = chosen(found, length, True if wanted else (without & (np.minimum(count, WINDOW) == length))[row[: len(found)]])
+            if len(at):
+                yield rows(at, found, np.zeros((len(at), 0), np.int64), length)
 
 
 def benchmark_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
@@ -98,16 +115,17 @@ def benchmark_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
 
     docs has doc_id and text, items has item_id and text. Returns also covered,
     the part of the item's windows that the document has, and changed, whether
-    numbers, names or units were exchanged. Texts of fewer than WINDOW words and
-    null texts or ids match nothing; repeated rows count once.
+    numbers, names or units were exchanged. Items of fewer than WINDOW words, or
+    hardly any but numbers, units and names, are found with the same words only.
+    Texts without words and null texts or ids match nothing; repeated rows count once.
     """
     context = docs.sparkSession.sparkContext
     asked = items.select(F.col("item_id").alias("id"), "text").dropna().mapInArrow(_windows, _WINDOW).dropDuplicates(["id", "place", "window"])
     bits = np.zeros(BITS, bool)
     marked = asked.select(F.pmod(F.col("window"), F.lit(BITS)).cast("int").alias("bit")).distinct().toPandas()["bit"]
     bits[marked.to_numpy(np.int64)] = True
-    sent = context.broadcast(bits)
-    there = docs.select(F.col("doc_id").alias("id"), "text").dropna().mapInArrow(lambda b: _windows(b, sent), _WINDOW)
+    sent = context.broadcast((bits, [r["exact"] for r in asked.where("exact > 0").select("exact").distinct().collect()]))
+    there = docs.select(F.col("doc_id").alias("id"), "text").dropna().mapInArrow(lambda b: _windows(b, sent), _WINDOW).drop("exact")
     size = asked.groupBy("id").agg(F.count_distinct("place").alias("size"))
     item = asked.join(size, "id").select("window", F.col("id").alias("item_id"), F.col("place").alias("at"), F.col("slots").alias("asked"), "size")
     met = there.withColumnRenamed("id", "doc_id").join(item, "window")

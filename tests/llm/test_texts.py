@@ -142,6 +142,14 @@ def test_benchmark_numbers_change_each_on_their_own(spark):
     assert {(r.doc_id, r.item_id, r.covered, r.changed) for r in found.collect()} >= {(1, 1, 1.0, True), (2, 2, 1.0, True)}
 
 
+def test_benchmark_items_without_a_usable_window(spark):
+    # Made-up questions; the last has hardly any words but numbers and units.
+    items = ["What is the capital of France?", "Who wrote Faust", "12 kg 7 g 15 lb 9 oz 4 kg 11 g 3 lb equals"]
+    docs = [f"Some words before. {t} And some after." for t in items] + ["What is the capital of Spain?", "12 kg 8 g 16 lb 7 oz 5 kg 12 g 2 lb equals", "who wrote"]
+    tables = [spark.createDataFrame(list(enumerate(t)), f"{n} long, text string") for n, t in (("doc_id", docs), ("item_id", items))]
+    assert sorted((r.doc_id, r.item_id, r.covered, r.changed) for r in benchmark_leaks(*tables).collect()) == [(k, k, 1.0, False) for k in range(3)]
+
+
 def test_licence_notices(spark):
     docs = [(1, "Code here.\nreleased under the MIT licence? No: Released under the MIT License."), (2, "Licensed under CC BY-NC 4.0."), (3, "nothing licensed"), (4, None), (5, "MIT")]
     found = {r.doc_id: [n.licence for n in r.notices] for r in licence_notices(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
