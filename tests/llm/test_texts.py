@@ -156,6 +156,22 @@ def test_licence_notices(spark):
     assert found[1][-1] == "MIT" and found[2] == ["CC-BY-NC-4.0"] and found[3] == found[4] == found[5] == []
 
 
+def test_licences_are_told_from_their_relatives(spark):
+    texts = {
+        "This work is licensed under the GNU Affero General Public License, version 3": "AGPL-3.0",
+        "This work is licensed under the GNU General Public License, version 3": "GPL-3.0",
+        "Licensed under the GNU Lesser General Public License v2.1 or so": "LGPL-2.1",
+        "Licensed under CC BY-ND 4.0.": "CC-BY-ND-4.0",
+        "Licensed under CC BY 4.0.": "CC-BY-4.0",
+        "made available under the Eclipse Public License 2.0": "EPL-2.0",
+        "This is free and unencumbered software released into the public domain.": "Unlicense",
+        "Code under the ISC License": "ISC",
+        "# SPDX-License-Identifier: MIT": "MIT",
+    }
+    found = licence_notices(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: [n.licence for n in r.notices] for r in found} == {k: [x] for k, x in enumerate(texts.values())}
+
+
 def test_article_texts_use_the_layout_of_the_host(spark):
     # Made-up pages; the second has a short article and long reader comments.
     page = "<body><div class='nav-bar'><a href=/>Home</a></div><div class='post p{}'><h1>A &amp; B</h1><p>{}</p></div><div class=talk><p>{}</p></div><footer>f</footer>"
