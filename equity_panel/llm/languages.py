@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from .words import Words, slices
 
 UNKNOWN = "und"
-#: Labelled documents to learn from, at most about this many, and the words of each that are used.
-SAMPLE, EXCERPT = 3000, 300
+#: Labelled documents to learn from, about this many in all but LEAST of each language, and the words of each that are used.
+SAMPLE, LEAST, EXCERPT = 3000, 50, 300
 TABLE, CHAIN = 1 << 16, 128
 STEPS, BATCH, RATE = 120, 256, 0.3
 
@@ -115,24 +115,29 @@ class Model:
 def fit(docs: DataFrame) -> Model:
     """Learn from docs (text, lang); rows in which either is null are left out.
 
-    Excerpts of a bounded sample are strung together to chains that change
+    Every language in docs is learned, however rare, from a bounded sample of its
+    own. Excerpts are strung together to chains that change
     language now and then, which is where the transitions are learned.
     """
     known = docs.select("text", "lang").dropna()
-    words = F.slice(F.split("text", "\\s+"), F.floor(F.rand(2) * 100).cast("int") + 1, EXCERPT)
-    rows = known.sample(min(1.0, SAMPLE / max(1, known.count())), seed=1).select(F.array_join(words, " ").alias("text"), "lang").toPandas()
-    languages = sorted(rows["lang"].unique())
+    counts = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
+    languages, each = sorted(counts), max(LEAST, SAMPLE / max(1, len(counts)))
+    split = F.split("text", "\\s+")
+    start = F.floor(F.rand(2) * F.greatest(F.lit(1), F.least(F.lit(100), F.size(split) - EXCERPT + 1))).cast("int") + 1
+    some = known.sampleBy("lang", {x: min(1.0, each / n) for x, n in counts.items()}, seed=1) if counts else known
+    rows = some.select(F.array_join(F.slice(split, start, EXCERPT), " ").alias("text"), "lang").toPandas()
     model = Model(languages, np.zeros((TABLE, len(languages))), np.zeros((len(languages),) * 2))
     if len(languages) < 2:
         return model
     rng = np.random.default_rng(1)
     number = rows["lang"].map({x: k for k, x in enumerate(languages)}).to_numpy()
+    own = [np.flatnonzero(number == k) for k in range(len(languages))]
     speed, pace = np.full(model.weights.shape, 1e-2), np.full(model.moves.shape, 1e-2)
     for _ in range(STEPS):
         texts, truth = [], []
         for _ in range(BATCH // 4):
             line = []
-            for k in rng.integers(len(rows), size=1 + int(rng.integers(3))):
+            for k in (rng.choice(own[x]) for x in rng.integers(len(own), size=1 + int(rng.integers(3)))):
                 some = rows["text"][k].split()
                 at = int(rng.integers(max(1, len(some) - 30)))
                 line.append((" ".join(some[at : at + int(rng.integers(4, 40))]), number[k]))

@@ -225,6 +225,16 @@ def test_languages_of_held_out_and_mixed_texts(spark, sf001):
     assert [model.languages[k] for k in each.argmax(1)] == ["en"] * 3 + ["de"] * 4 + ["fr"] * 2
 
 
+def test_rare_languages_with_short_texts_are_learned(spark):
+    # Made-up texts; two of forty thousand are in the rare language.
+    text = "case when id in (7, 30007) then 'zuk vyx qoz wyk' else 'the men and the women are here' end as text"
+    docs = spark.range(40000).selectExpr(text, "if(id in (7, 30007), 'rare', if(id % 2 = 0, 'en', 'xx')) as lang")
+    model = languages.fit(docs)
+    assert model.languages == ["en", "rare", "xx"]
+    each, _ = model.words(pa.array(["vyx qoz wyk zuk"]))
+    assert set(each.argmax(1)) == {1}
+
+
 @pytest.mark.parametrize("empty", [near_duplicates, without_repeats, with_token_counts, packed, licence_notices])
 def test_empty_tables(spark, empty):
     assert empty(spark.createDataFrame([], DOCS)).count() == 0
