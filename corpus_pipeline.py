@@ -20,12 +20,14 @@ from equity_panel.llm.tables import read_table, stored
 
 #: The least part of a document's words that its language must have.
 LEAST_SHARE = 0.3
+#: The least part of a document's groups of letters that must be usual in its language.
+LEAST_FAMILIAR = 0.5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drops documents without letters, and those of which no learned language explains LEAST_SHARE."""
+    """Drops documents without letters, those of which no language has LEAST_SHARE, and those in a language that was never learned."""
     found = languages.with_languages(docs.withColumnRenamed("score", "_score") if "score" in docs.columns else docs, languages.fit(docs))
-    kept = found.where((F.col("lang_pred") != languages.UNKNOWN) & (F.col("score") >= LEAST_SHARE))
+    kept = found.where((F.col("lang_pred") != languages.UNKNOWN) & (F.col("score") >= LEAST_SHARE) & (F.col("familiar") >= LEAST_FAMILIAR))
     return kept.select([F.col("_score").alias("score") if c == "score" and "_score" in found.columns else F.col(c) for c in docs.columns])
 
 

@@ -27,6 +27,8 @@ UNKNOWN = "und"
 SAMPLE, LEAST, EXCERPT = 3000, 50, 300
 TABLE, CHAIN = 1 << 16, 128
 STEPS, BATCH, RATE = 120, 256, 0.3
+#: A language's usual groups of letters make up this part of its texts; so many count as met in every text, as a few odd ones prove nothing.
+USUAL, GRANTED = 0.9, 10
 
 #: Everything but ASCII letters and the bytes of other characters parts words.
 NO_LETTER = np.ones(256, bool)
@@ -100,10 +102,19 @@ class Model:
     languages: list[str]
     weights: np.ndarray
     moves: np.ndarray
+    #: Which groups of letters are usual in each language.
+    usual: np.ndarray
 
-    def words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def familiar(self, found: Features, best: np.ndarray) -> np.ndarray:
+        """The part of each text's groups of letters that is usual in its best language."""
+        bounds = np.r_[0, found.after][found.first]
+        size = np.diff(bounds)
+        met = np.r_[0, np.cumsum(self.usual[found.groups, np.repeat(best, size)])]
+        return (met[bounds[1:]] - met[bounds[:-1]] + GRANTED) / (size + GRANTED)
+
+    def words(self, texts: pa.Array | Features) -> tuple[np.ndarray, np.ndarray]:
         """The probabilities (word, language) of all words, and the number of each text's first word."""
-        found = Features(texts)
+        found = texts if isinstance(texts, Features) else Features(texts)
         out = np.zeros((len(found), len(self.languages)))
         if len(found):
             at, used = chains(found.first)
@@ -126,7 +137,12 @@ def fit(docs: DataFrame) -> Model:
     start = F.floor(F.rand(2) * F.greatest(F.lit(1), F.least(F.lit(100), F.size(split) - EXCERPT + 1))).cast("int") + 1
     some = known.sampleBy("lang", {x: min(1.0, each / n) for x, n in counts.items()}, seed=1) if counts else known
     rows = some.select(F.array_join(F.slice(split, start, EXCERPT), " ").alias("text"), "lang").toPandas()
-    model = Model(languages, np.zeros((TABLE, len(languages))), np.zeros((len(languages),) * 2))
+    model = Model(languages, np.zeros((TABLE, len(languages))), np.zeros((len(languages),) * 2), np.zeros((TABLE, len(languages)), bool))
+    for k, language in enumerate(languages):
+        count = np.bincount(Features(pa.array(rows["text"][rows["lang"] == language].tolist(), pa.string())).groups, minlength=TABLE)
+        order = np.argsort(-count, kind="stable")
+        before = np.cumsum(count[order]) - count[order]
+        model.usual[order, k] = (before < USUAL * count.sum()) & (count[order] > 0)
     if len(languages) < 2:
         return model
     rng = np.random.default_rng(1)
@@ -165,26 +181,32 @@ def fit(docs: DataFrame) -> Model:
 def _predict(batches: Iterator[pa.RecordBatch], model) -> Iterator[pa.RecordBatch]:
     model = model.value
     for part in (s for b in batches for s in slices(b, "text", 1 << 20)):
-        each, first = model.words(part.column("text"))
+        features = Features(part.column("text"))
+        each, first = model.words(features)
         total = np.zeros((len(each) + 1, len(model.languages)))
         np.cumsum(each, axis=0, out=total[1:])
         share = (total[first[1:]] - total[first[:-1]]) / np.maximum(np.diff(first), 1)[:, None]
         shares = pa.array([dict(zip(model.languages, s)) for s in share.tolist()], pa.map_(pa.string(), pa.float64()))
         best = [model.languages[k] for k in share.argmax(1)] if model.languages else [UNKNOWN] * len(share)
-        yield pa.record_batch([part.column("row"), pa.array(best, pa.string()), pa.array(share.max(1, initial=0)), shares], ["row", "lang_pred", "score", "shares"])
+        familiar = model.familiar(features, share.argmax(1)) if model.languages else np.zeros(len(share))
+        columns = [part.column("row"), pa.array(best, pa.string()), pa.array(share.max(1, initial=0)), shares, pa.array(familiar)]
+        yield pa.record_batch(columns, ["row", "lang_pred", "score", "shares", "familiar"])
 
 
 def with_languages(docs: DataFrame, model: Model) -> DataFrame:
-    """docs with lang_pred, its share of the text's words as score, and the shares of all languages.
+    """docs with lang_pred, its share of the text's words as score, the shares of all languages, and familiar.
+
+    The shares only compare the learned languages. familiar tells how far the text
+    is in lang_pred at all: the part of its groups of letters that are usual there.
 
     All columns of docs are kept, but for those named like the new ones. A text
     that is null or has no letter gets lang_pred und and the score 0.
     """
-    new = ("lang_pred", "score", "shares")
+    new = ("lang_pred", "score", "shares", "familiar")
     names = [c for c in docs.columns if c not in new]
     rows = docs.select("text", F.struct(*names).alias("row"))
     share = F.lit(0.0)
-    schema = rows.select("row", F.lit("").alias("lang_pred"), share.alias("score"), F.create_map(F.lit(""), share).alias("shares")).schema
+    schema = rows.select("row", F.lit("").alias("lang_pred"), share.alias("score"), F.create_map(F.lit(""), share).alias("shares"), share.alias("familiar")).schema
     sent = docs.sparkSession.sparkContext.broadcast(model)
     found = rows.mapInArrow(lambda b: _predict(b, sent), schema)
     letters = F.coalesce(F.col("row.text").rlike("\\p{L}"), F.lit(False))
@@ -193,4 +215,5 @@ def with_languages(docs: DataFrame, model: Model) -> DataFrame:
         F.when(letters, F.col("lang_pred")).otherwise(UNKNOWN).alias("lang_pred"),
         F.when(letters, F.col("score")).otherwise(0.0).alias("score"),
         "shares",
+        "familiar",
     )

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from corpus_pipeline import keep_known_languages
 from equity_panel.llm import languages, toxicity
 from equity_panel.llm.articles import Blocks, best_path, text_at, with_article_text
 from equity_panel.llm.benchmarks import benchmark_leaks
@@ -225,6 +226,17 @@ def test_languages_of_held_out_and_mixed_texts(spark, sf001):
     assert [model.languages[k] for k in each.argmax(1)] == ["en"] * 3 + ["de"] * 4 + ["fr"] * 2
 
 
+def test_documents_in_languages_never_learned_go(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text", "lang")
+    # Made-up sentences in Finnish and Polish.
+    other = ["Tämä on suomenkielinen teksti, jossa kerrotaan kesäisestä päivästä järven rannalla ja kalastuksesta ystävien kanssa.",
+             "Wczoraj wieczorem poszliśmy do kina, żeby zobaczyć nowy film, ale wszystkie bilety były już dawno wyprzedane."]
+    both = docs.union(spark.createDataFrame([(-k - 1, t, None) for k, t in enumerate(other)], docs.schema))
+    kept = {r.doc_id for r in keep_known_languages(spark, both, sf001).select("doc_id").collect()}
+    clean = {r.doc_id for r in docs.where("text rlike '[A-Za-z]{3}'").select("doc_id").collect()}
+    assert not {-1, -2} & kept and len(clean - kept) <= 0.002 * len(clean)
+
+
 def test_rare_languages_with_short_texts_are_learned(spark):
     # Made-up texts; two of forty thousand are in the rare language.
     text = "case when id in (7, 30007) then 'zuk vyx qoz wyk' else 'the men and the women are here' end as text"
