@@ -193,7 +193,9 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     and component_id, the smallest doc_id that links of at least percent
     similarity reach from it. A text of one to four words is one shingle; a
     text without words, or null, has none and is its own group, as is every row
-    without a doc_id. Rows that repeat a doc_id are returned as often.
+    without a doc_id. Rows that repeat a doc_id are returned as often. Only what
+    is connected is computed: pairs inside a group are not all compared, so there
+    is no list of similar pairs and no count of a document's links.
     """
     docs = docs.select("doc_id", "text", F.xxhash64("text").alias("copy"))
     rows = stored(docs.mapInArrow(_summaries, "doc_id long, copy long, n_shingles long, class long"), "classes")
