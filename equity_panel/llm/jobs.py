@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 from . import languages, toxicity
 from .articles import with_article_text
 from .benchmarks import benchmark_leaks
+from .collocations import collocations
 from .licences import licence_notices
+from .line_rules import line_verdicts
 from .near_duplicates import near_duplicates
 from .neighbours import nearest, scaled
 from .packing import LENGTH, packed
 from .passages import without_repeats
+from .resampling import resampled
 from .tables import read_table
 from .tokens import with_token_counts
 from .toxicity import held_out
@@ -79,3 +82,20 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of a document lies in the training sequences, with a checksum of its ids."""
     pieces = packed(read_table(spark, folder, "documents"))
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Measures of each document, and whether it is kept once its site's common lines are gone."""
+    found = line_verdicts(read_table(spark, folder, "documents"))
+    return found.drop("copy", "common")
+
+
+def common_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The two thousand phrases of each language whose words belong together most."""
+    return collocations(read_table(spark, folder, "documents"))
+
+
+def target_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """A quarter of the documents, drawn so that they read like the benchmark texts."""
+    drawn = resampled(read_table(spark, folder, "documents").select("doc_id", "text"), read_table(spark, folder, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
