@@ -30,9 +30,11 @@ LONGEST, LEAST, TOP = 3, 10, 2000
 #: A phrase goes if a longer one has this part of its occurrences, in percent.
 INSIDE = 50
 #: Text bytes whose suffixes make up one group, about.
-GROUP_BYTES = 8 << 20
+GROUP_BYTES = 3 << 20
 #: Documents looked at for frequent beginnings, and how often these must have one.
 SAMPLE, OFTEN = 4000, 20
+#: Text bytes of which a task sorts the suffixes in one go.
+STRETCH = 2 << 20
 
 BREAK, GAP = np.zeros(256, bool), np.zeros(256, bool)
 BREAK[list(b".,;:!?\n\v\f\r")] = True
@@ -95,7 +97,7 @@ def routed_words(made: list[np.ndarray], often: np.ndarray) -> np.ndarray:
 
 
 def _lead_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part in (s for b in batches for s in slices(b, "text")):
+    for part in (s for b in batches for s in slices(b, "text", STRETCH)):
         found = Suffixes(part)
         for made in beginnings(found.lang_hashes(), found.keys)[:-1]:
             values, back = np.unique(made, return_inverse=True)
@@ -111,7 +113,7 @@ def _frequent_beginnings(docs: DataFrame, rows: int) -> np.ndarray:
 
 def _routed(batches: Iterator[pa.RecordBatch], groups: int, sent) -> Iterator[pa.RecordBatch]:
     often = sent.value
-    for part in (s for b in batches for s in slices(b, "text")):
+    for part in (s for b in batches for s in slices(b, "text", STRETCH)):
         found = Suffixes(part)
         made = beginnings(found.lang_hashes(), found.keys)
         words = routed_words(made, often)
@@ -212,7 +214,7 @@ def phrase_counts(docs: DataFrame, least: int = LEAST) -> DataFrame:
 
 
 def _word_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part in (s for b in batches for s in slices(b, "text")):
+    for part in (s for b in batches for s in slices(b, "text", STRETCH)):
         words = Words(part.column("text"), lower=True, gaps=BREAK | GAP)
         hashes, at = np.unique(words.hashes, return_index=True)
         raw = words.data.tobytes()
