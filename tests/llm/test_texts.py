@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 from corpus_pipeline import keep_known_languages
 from equity_panel.llm import languages, toxicity
-from equity_panel.llm.articles import Blocks, best_path, text_at, with_article_text
+from equity_panel.llm.articles import Page, with_article_text
 from equity_panel.llm.benchmarks import benchmark_leaks
 from equity_panel.llm.components import components
 from equity_panel.llm.licences import licence_notices
@@ -189,10 +189,34 @@ def test_articles_with_a_dominant_part_are_whole(part, around):
     # Made-up pages; the inner part has most of the text.
     long = "long text " * 40
     page = "<body><nav>Home</nav>" + around.format("<p>First words.</p>" + part.format(long.strip()) + "<div class=end><p>Last words.</p></div>") + "<footer>f</footer></body>"
-    blocks = Blocks(page).blocks
+    found = Page(page)
     wanted = f"First words.\n\n{long.strip()}\n\nLast words."
-    assert text_at(blocks, None) == text_at(blocks, best_path(blocks)) == wanted
-    assert text_at(blocks, max((p for p, _, _ in blocks), key=len)) == wanted
+    assert found.text() == found.text(found.path(found.best())) == wanted
+    assert found.text(max((found.path(c) for c, _, _ in found.blocks), key=len)) == wanted
+
+
+@pytest.mark.parametrize(
+    "page, wanted",
+    [
+        ("<div class='wrapper has-sidebar'><h1>Title</h1><p>The long text.</p><div class=sidebar>links</div></div>", "Title\n\nThe long text."),
+        ("<div class=header><h1>Site</h1></div><div class=layout-sidebar-right><p>All of the long text.</p></div>", "All of the long text."),
+        ("<div class=notice>We use cookies, a lot of cookies</div><div class=notice-board><article><p>Short.</p></article></div>", "Short."),
+        ("<article><p>Short.</p></article><div id=comments><article>a long comment of a reader</article></div>", "Short."),
+        ("<p>before</p><svg/><p>after <svg><path d=''/></svg>it</p>", "before\n\nafter it"),
+        ("<p>Buy <span class='share'>ten</span> now</p>", "Buy ten now"),
+        ("<p>one<p>two<script>var x</script><style>p</style><nav>menu</nav>", "one\n\ntwo"),
+        ("<div>" * 20000 + "deep", "deep"),
+    ],
+)
+def test_names_of_layouts_and_odd_markup_lose_no_text(page, wanted):
+    # Made-up pages.
+    assert Page(page).text() == wanted
+
+
+def test_article_texts_of_empty_tables_and_clashing_columns(spark):
+    pages = spark.createDataFrame([("http://a.example", "<p>a</p>", "old", "h", "r")], "url string, html string, text string, host string, row string")
+    assert [tuple(r) for r in with_article_text(pages).collect()] == [("http://a.example", "<p>a</p>", "h", "r", "a")]
+    assert with_article_text(pages.limit(0)).count() == 0
 
 
 def test_maximal_segments_equal_a_search_of_all_ranges():
