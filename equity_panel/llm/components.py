@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .tables import stored
+from .tables import discard, stored
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -26,7 +26,8 @@ def components(links: DataFrame) -> DataFrame:
         hung = hung.where("node <> to").distinct()
         low = hung.groupBy("node").agg(F.min("to").alias("least"))
         moved = hung.join(low, "node").where("to <> least").select(F.col("to").alias("node"), F.col("least").alias("to"))
-        links = stored(moved.unionByName(low.withColumnRenamed("least", "to")).distinct(), "links")
+        old, links = links, stored(moved.unionByName(low.withColumnRenamed("least", "to")).distinct(), "links")
+        discard(old)
         now = links.agg(F.count("*"), F.sum(F.xxhash64("node", "to").cast("decimal(38,0)"))).first()
         if now == before:
             return links.groupBy("node").agg(F.min("to").alias("component")).unionByName(

@@ -21,7 +21,7 @@ parts, and of any d + 1 parts taken by one common order they share one.
 
 A pair within such a group goes on only if short bit sketches of both whole sets,
 made in the same way, differ in few enough bits. It is then verified on the
-shingles themselves.
+shingles of both texts.
 """
 
 from __future__ import annotations
@@ -35,7 +35,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .components import components
-from .tables import stored
+from .tables import discard, stored
 from .words import Words, mix, slices, windows
 
 SHINGLE = 5
@@ -47,6 +47,10 @@ LEADING = 64
 #: Numbers of 64 bits in the bit sketch of a whole set.
 WIDTH = 8
 _BITS = [f"bits{k}" for k in range(WIDTH)]
+#: Texts that are compared with one copy of another, about.
+COMPARED = 256
+#: Text bytes that a task looks at in one go.
+STRETCH = 2 << 20
 
 
 def _sets(part: pa.RecordBatch) -> Iterator[np.ndarray]:
@@ -66,33 +70,38 @@ def _class(shingles: np.ndarray) -> int:
     return int(mix(one[:1] + np.uint64(3) * one[1:2] + np.uint64(5) * one[2:]).view(np.int64)[0]) if len(shingles) else 0
 
 
+def _bits(shingles: np.ndarray) -> np.ndarray:
+    """One bit for each hash value, flipped by every shingle that has it."""
+    flips = np.bincount((shingles >> np.uint64(40)).astype(np.int64) % (64 * WIDTH), minlength=64 * WIDTH) % 2
+    return np.packbits(flips.astype(np.uint8)).view(np.int64)
+
+
 def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part in (s for b in batches for s in slices(b, "text")):
-        found = [(len(s), _class(s)) for s in _sets(part)]
-        sizes, classes = (pa.array(x, pa.int64()) for x in zip(*found))
-        yield pa.record_batch([part.column("doc_id"), part.column("copy"), sizes, classes], ["doc_id", "copy", "n_shingles", "class"])
+    for part in (s for b in batches for s in slices(b, "text", STRETCH)):
+        found = [(len(s), _class(s), _bits(s)) for s in _sets(part)]
+        sizes, classes, bits = zip(*found)
+        columns = [pa.array(sizes, pa.int64()), pa.array(classes, pa.int64()), *map(pa.array, np.stack(bits, 1))]
+        yield pa.record_batch([part.column("doc_id"), part.column("copy"), *columns], ["doc_id", "copy", "n_shingles", "class", *_BITS])
 
 
 def _shingle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part in (s for b in batches for s in slices(b, "text")):
+    for part in (s for b in batches for s in slices(b, "text", STRETCH)):
         yield pa.record_batch([pa.array(np.concatenate(list(_sets(part))).view(np.int64))], ["shingle"])
 
 
-def _bits(shingles: np.ndarray) -> np.ndarray:
-    """One bit for each hash value, flipped by every shingle that has it."""
-    flips = np.bincount((shingles >> np.uint64(40)).astype(np.int64) % (64 * WIDTH), minlength=64 * WIDTH) % 2
-    return np.packbits(flips.astype(np.uint8)).view(np.int64)
-
-
-def _set_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part in (s for b in batches for s in slices(b, "text")):
-        sets = list(_sets(part))
-        ends = np.cumsum([0, *map(len, sets)], dtype=np.int32)
-        bits = np.stack([_bits(s) for s in sets], 1)
-        yield pa.record_batch(
-            [part.column("class"), pa.ListArray.from_arrays(ends, np.concatenate(sets).view(np.int64)), *map(pa.array, bits)],
-            ["class", "shingles", *_BITS],
-        )
+def _similar(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """The pairs whose sets are alike. The text of left comes first, then that of each right."""
+    first = np.zeros(0, np.uint64)
+    for part in (s for b in batches for s in slices(b, "text", STRETCH)):
+        found = []
+        for left, right, shingles in zip(part.column("left").to_pylist(), part.column("right").to_pylist(), _sets(part)):
+            if right is None:
+                first = shingles
+                continue
+            shared = len(np.intersect1d(first, shingles, assume_unique=True))
+            if 100 * shared >= percent * (len(first) + len(shingles) - shared):
+                found.append((left, right))
+        yield pa.record_batch([pa.array([x[k] for x in found], pa.int64()) for k in (0, 1)], ["left", "right"])
 
 
 def _parts(shingles: np.ndarray, common: np.ndarray, band: int, percent: int) -> np.ndarray:
@@ -114,7 +123,7 @@ def _parts(shingles: np.ndarray, common: np.ndarray, band: int, percent: int) ->
 
 def _part_rows(batches: Iterator[pa.RecordBatch], percent: int, common) -> Iterator[pa.RecordBatch]:
     known, seen = common.value, set()
-    for part in (s for b in batches for s in slices(b, "text")):
+    for part in (s for b in batches for s in slices(b, "text", STRETCH)):
         tokens, classes = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
         for shingles in _sets(part):
             if not len(shingles) or (name := _class(shingles)) in seen:
@@ -137,20 +146,22 @@ def _common_shingles(docs: DataFrame) -> np.ndarray:
     return np.sort(often.select("shingle").toPandas()["shingle"].to_numpy(np.int64).view(np.uint64))
 
 
-def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _links(pairs: DataFrame, classes: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """The pairs (left, right) of classes whose sets are similar enough.
 
-    Only sets that are in a pair are moved. The pairs are stored first, so that
-    Spark knows their size when it chooses how to look up the sets.
+    Texts are compared, as they are smaller than their sets. Each left one is sent
+    once for every COMPARED of its partners, which also splits up the largest groups.
     """
-    pairs = stored(pairs, "pairs")
-    paired = pairs.select(F.explode(F.array("left", "right")).alias("class"))
-    sets = sets.join(paired, "class", "left_semi")
-    side = lambda name: sets.select(F.col("class").alias(name), F.col("shingles").alias(f"{name}_set"))
-    both = pairs.join(side("left"), "left").join(side("right"), "right")
-    shared = F.size(F.array_intersect("left_set", "right_set"))
-    union = F.size("left_set") + F.size("right_set") - shared
-    return both.where(shared * 100 >= union * percent).select("left", "right")
+    ends = stored(classes.join(pairs.select(F.explode(F.array("left", "right")).alias("class")), "class", "left_semi").select("class", "one.*"), "ends")
+    # Rows that repeat a doc_id and its text are compared as often, with equal results.
+    texts = docs.join(ends, ["doc_id", "copy"]).select("class", "text")
+    chunks = pairs.groupBy("left").agg((F.count("*") / COMPARED).cast("int").alias("chunks"))
+    dealt = pairs.join(chunks, "left").select("left", "right", F.pmod(F.xxhash64("right"), F.col("chunks") + 1).alias("chunk"))
+    others = dealt.join(texts, F.col("right") == F.col("class")).select("left", "chunk", "right", "text")
+    firsts = dealt.select("left", "chunk").distinct().join(texts, F.col("left") == F.col("class"))
+    both = others.unionByName(firsts.select("left", "chunk", F.lit(None).cast("long").alias("right"), "text"))
+    grouped = both.repartition("left", "chunk").sortWithinPartitions("left", "chunk", F.col("right").asc_nulls_first())
+    return grouped.select("left", "right", "text").mapInArrow(partial(_similar, percent=percent), "left long, right long")
 
 
 def _class_links(docs: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
@@ -160,27 +171,29 @@ def _class_links(docs: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
     parts = docs.select("text").mapInArrow(partial(_part_rows, percent=percent, common=common), "part long, class long")
     group = Window.partitionBy("part")
     shared = parts.select("*", F.min("class").over(group).alias("low"), F.max("class").over(group).alias("high"))
-    todo = stored(shared.where("low < high").select("part", "class").distinct(), "parts")
-    named = rows.join(todo.select("class").distinct(), "class").groupBy("class").agg(F.min(F.struct("doc_id", "copy")).alias("one"))
-    texts = docs.join(named.select("class", "one.*"), ["doc_id", "copy"]).dropDuplicates(["doc_id", "copy"])
-    sets = stored(texts.select("class", "text").mapInArrow(_set_rows, "class long, shingles array<long>, " + ", ".join(f"{b} long" for b in _BITS)), "sets")
-    sketches = sets.select("class", F.size("shingles").alias("size"), *_BITS)
-    links = spark.createDataFrame([], "left long, right long")
-    todo, leading = todo.withColumn("component", F.col("class")).join(sketches, "class"), 1
-    carried = ["part", "class", "size", *_BITS]
-    differing = sum((F.bit_count(F.col(f"one.{b}").bitwiseXOR(F.col(f"other.{b}"))) for b in _BITS), F.lit(0))
-    alike = differing * (100 + percent) <= (F.col("one.size") + F.col("other.size")) * (100 - percent)
+    todo = stored(shared.where("low < high").select("part", "class", F.col("class").alias("component")).distinct(), "parts")
+    own = [F.min(F.struct("doc_id", "copy")).alias("one"), *(F.first(c).alias(c) for c in ("n_shingles", *_BITS))]
+    classes = stored(rows.join(todo.select("class").distinct(), "class", "left_semi").groupBy("class").agg(*own), "classes")
+    side = lambda name: classes.select(F.col("class").alias(name), F.struct("n_shingles", *_BITS).alias(f"{name}_set"))
+    differing = sum((F.bit_count(F.col(f"left_set.{b}").bitwiseXOR(F.col(f"right_set.{b}"))) for b in _BITS), F.lit(0))
+    alike = differing * (100 + percent) <= (F.col("left_set.n_shingles") + F.col("right_set.n_shingles")) * (100 - percent)
+    links, leading = spark.createDataFrame([], "left long, right long"), 1
     while True:
-        ranked = todo.withColumn("place", F.row_number().over(Window.partitionBy("part").orderBy("class")))
-        one, other = ranked.where(F.col("place") <= leading).alias("one"), ranked.alias("other")
-        apart = (F.col("one.part") == F.col("other.part")) & (F.col("one.place") < F.col("other.place")) & (F.col("one.component") != F.col("other.component"))
-        pairs = one.join(other, apart & alike).select(F.col("one.class").alias("left"), F.col("other.class").alias("right")).distinct()
-        links = stored(links.unionByName(_links(pairs, sets, percent)), "links")
+        place = F.row_number().over(Window.partitionBy("part").orderBy("class"))
+        leaders = stored(todo.withColumn("place", place).where(F.col("place") <= leading).drop("place"), "leaders")
+        one, other = leaders.alias("one"), todo.alias("other")
+        apart = (F.col("one.part") == F.col("other.part")) & (F.col("one.class") < F.col("other.class")) & (F.col("one.component") != F.col("other.component"))
+        pairs = one.join(other, apart).select(F.col("one.class").alias("left"), F.col("other.class").alias("right")).distinct()
+        # Stored, so that Spark knows their number when it chooses how to look up the texts.
+        pairs = stored(pairs.join(side("left"), "left").join(side("right"), "right").where(alike).select("left", "right"), "pairs")
+        before, links = links, stored(links.unionByName(_links(pairs, classes, docs, percent)), "links")
         found = components(links)
-        rest = ranked.where(F.col("place") > leading).select(*carried).join(found.withColumnRenamed("node", "class"), "class", "left")
+        rest = todo.join(leaders, ["part", "class"], "left_anti").select("part", "class").join(found.withColumnRenamed("node", "class"), "class", "left")
         rest = rest.withColumn("component", F.coalesce("component", "class"))
-        rest = rest.select("*", F.min("component").over(group).alias("low"), F.max("component").over(group).alias("high"))
-        todo = stored(rest.where("low < high").select(*carried, "component"), "parts")
+        open_ = rest.groupBy("part").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+        old, todo = todo, stored(rest.join(open_, "part", "left_semi"), "parts")
+        for copy in (old, leaders, pairs, *[before] * (leading > 1)):
+            discard(copy)
         leading *= LEADING
         if todo.isEmpty():
             return found
@@ -198,7 +211,8 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     is no list of similar pairs and no count of a document's links.
     """
     docs = docs.select("doc_id", "text", F.xxhash64("text").alias("copy"))
-    rows = stored(docs.mapInArrow(_summaries, "doc_id long, copy long, n_shingles long, class long"), "classes")
+    columns = ["doc_id", "copy", "n_shingles", "class", *_BITS]
+    rows = stored(docs.mapInArrow(_summaries, ", ".join(f"{c} long" for c in columns)), "summaries")
     valid = rows.where("doc_id is not null and n_shingles > 0")
     found = _class_links(docs.where("doc_id is not null"), valid, percent)
     first = valid.groupBy("class").agg(F.min("doc_id").alias("first")).join(found.withColumnRenamed("node", "class"), "class", "left")

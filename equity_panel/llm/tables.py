@@ -7,6 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from ..sources.store import new_scratch
 
 
+#: Folder names of the copies that this process has made.
+_MADE: set[str] = set()
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
@@ -14,11 +18,21 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def stored(df: DataFrame, label: str) -> DataFrame:
     """Write df once and read it back, so that a lost executor never recomputes it.
 
-    The copy is removed when the session ends.
+    The copy is removed when the session ends, or before by discard().
     """
     spark = df.sparkSession
     folder = new_scratch(spark, label)
+    _MADE.add(folder.rpartition("/")[2])
     df.write.parquet(folder)
     path = spark._jvm.org.apache.hadoop.fs.Path(folder)
     path.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(path)
     return spark.read.schema(df.schema).parquet(folder)
+
+
+def discard(copy: DataFrame) -> None:
+    """Remove a copy that stored() made in this process, once nothing reads it any more."""
+    spark = copy.sparkSession
+    for folder in {f.rpartition("/")[0] for f in copy.inputFiles()}:
+        if folder.rpartition("/")[2] in _MADE:
+            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
