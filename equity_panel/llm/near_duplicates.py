@@ -45,8 +45,7 @@ SAMPLE, COMMON = 4000, 8
 #: How many times more members of a group lead in the next comparison.
 LEADING = 64
 #: Numbers of 64 bits in the bit sketch of a whole set.
-WIDTH = 8
-_BITS = [f"bits{k}" for k in range(WIDTH)]
+WIDTH = 64
 #: Texts that are compared with one copy of another, about.
 COMPARED = 256
 #: Text bytes that a task looks at in one go.
@@ -80,8 +79,9 @@ def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in (s for b in batches for s in slices(b, "text", STRETCH)):
         found = [(len(s), _class(s), _bits(s)) for s in _sets(part)]
         sizes, classes, bits = zip(*found)
-        columns = [pa.array(sizes, pa.int64()), pa.array(classes, pa.int64()), *map(pa.array, np.stack(bits, 1))]
-        yield pa.record_batch([part.column("doc_id"), part.column("copy"), *columns], ["doc_id", "copy", "n_shingles", "class", *_BITS])
+        edges = pa.array(np.arange(len(found) + 1, dtype=np.int32) * WIDTH)
+        columns = [pa.array(sizes, pa.int64()), pa.array(classes, pa.int64()), pa.ListArray.from_arrays(edges, pa.array(np.concatenate(bits)))]
+        yield pa.record_batch([part.column("doc_id"), part.column("copy"), *columns], ["doc_id", "copy", "n_shingles", "class", "bits"])
 
 
 def _shingle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -172,10 +172,11 @@ def _class_links(docs: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
     group = Window.partitionBy("part")
     shared = parts.select("*", F.min("class").over(group).alias("low"), F.max("class").over(group).alias("high"))
     todo = stored(shared.where("low < high").select("part", "class", F.col("class").alias("component")).distinct(), "parts")
-    own = [F.min(F.struct("doc_id", "copy")).alias("one"), *(F.first(c).alias(c) for c in ("n_shingles", *_BITS))]
+    own = [F.min(F.struct("doc_id", "copy")).alias("one"), *(F.first(c).alias(c) for c in ("n_shingles", "bits"))]
     classes = stored(rows.join(todo.select("class").distinct(), "class", "left_semi").groupBy("class").agg(*own), "classes")
-    side = lambda name: classes.select(F.col("class").alias(name), F.struct("n_shingles", *_BITS).alias(f"{name}_set"))
-    differing = sum((F.bit_count(F.col(f"left_set.{b}").bitwiseXOR(F.col(f"right_set.{b}"))) for b in _BITS), F.lit(0))
+    side = lambda name: classes.select(F.col("class").alias(name), F.struct("n_shingles", "bits").alias(f"{name}_set"))
+    flipped = F.zip_with("left_set.bits", "right_set.bits", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    differing = F.aggregate(flipped, F.lit(0), lambda total, x: total + x)
     alike = differing * (100 + percent) <= (F.col("left_set.n_shingles") + F.col("right_set.n_shingles")) * (100 - percent)
     links, leading = spark.createDataFrame([], "left long, right long"), 1
     while True:
@@ -211,8 +212,7 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     is no list of similar pairs and no count of a document's links.
     """
     docs = docs.select("doc_id", "text", F.xxhash64("text").alias("copy"))
-    columns = ["doc_id", "copy", "n_shingles", "class", *_BITS]
-    rows = stored(docs.mapInArrow(_summaries, ", ".join(f"{c} long" for c in columns)), "summaries")
+    rows = stored(docs.mapInArrow(_summaries, "doc_id long, copy long, n_shingles long, class long, bits array<long>"), "summaries")
     valid = rows.where("doc_id is not null and n_shingles > 0")
     found = _class_links(docs.where("doc_id is not null"), valid, percent)
     first = valid.groupBy("class").agg(F.min("doc_id").alias("first")).join(found.withColumnRenamed("node", "class"), "class", "left")
