@@ -16,13 +16,16 @@ from equity_panel.llm.benchmarks import benchmark_leaks
 from equity_panel.llm.near_duplicates import near_duplicates
 from equity_panel.llm.packing import packed
 from equity_panel.llm.passages import without_repeats
-from equity_panel.llm.tables import read_table, stored
+from equity_panel.llm.tables import discard, read_table, stored
 
 #: The least part of a document's words that its language must have.
 LEAST_SHARE = 0.3
 #: The least part of a document's groups of letters that must be usual in its language.
 LEAST_FAMILIAR = 0.5
 
+#: Words of a benchmark item that prove a leak where all of them must be the same.
+LEAST_WORDS = 5
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents without letters, those of which no language has LEAST_SHARE, and those in a language that was never learned."""
@@ -32,10 +35,16 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps the document with the smallest doc_id of each group of near duplicates."""
-    groups = near_duplicates(docs)
-    copies = groups.where("component_id <> doc_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keeps the document with the smallest doc_id of each group of near duplicates, and one of equal rows."""
+    groups = stored(near_duplicates(docs).where("group is not null"), "groups")
+    row = F.struct("doc_id", "copy")
+    first = groups.groupBy("group").agg(F.min(row).alias("first"))
+    others = groups.join(first, "group").where(row != F.col("first")).select("doc_id", "copy").distinct()
+    equal = groups.groupBy("doc_id", "copy").count().where("count > 1").select("doc_id", "copy")
+    keyed = docs.withColumn("copy", F.xxhash64("text"))
+    single = keyed.join(stored(others.union(equal).distinct(), "copies"), ["doc_id", "copy"], "left_anti")
+    repeated = keyed.join(stored(equal.subtract(others), "equal"), ["doc_id", "copy"], "left_semi").dropDuplicates(["doc_id", "copy"])
+    return single.unionByName(repeated).select(docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -47,9 +56,12 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drops documents that hold a benchmark item."""
-    leaks = benchmark_leaks(docs, read_table(spark, folder, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    """Drops documents that hold a benchmark item; a short one may stand in any text and proves nothing."""
+    # Different texts may share a doc_id; only those with an item go.
+    row = F.xxhash64("doc_id", "text")
+    leaks = benchmark_leaks(docs.withColumn("doc_id", row), read_table(spark, folder, "benchmark")).where((F.col("exact") == 0) | (F.col("exact") >= LEAST_WORDS))
+    leaks = leaks.select(F.col("doc_id").alias("_row")).distinct()
+    return docs.join(leaks, row == F.col("_row"), "left_anti").select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -70,5 +82,6 @@ def run(spark: SparkSession, folder: str) -> DataFrame:
     """All stages over the documents table of folder."""
     docs = read_table(spark, folder, "documents")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, folder), name.replace(" ", "-"))
+        before, docs = docs, stored(stage(spark, docs, folder), name.replace(" ", "-"))
+        discard(before)
     return docs

@@ -116,7 +116,8 @@ def benchmark_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     docs has doc_id and text, items has item_id and text. Returns also covered,
     the part of the item's windows that the document has, and changed, whether
     numbers, names or units were exchanged. Items of fewer than WINDOW words, or
-    hardly any but numbers, units and names, are found with the same words only.
+    hardly any but numbers, units and names, are found with the same words only;
+    exact is their length in words, and 0 for others. Very short ones prove little.
     Texts without words and null texts or ids match nothing; repeated rows count once.
     """
     context = docs.sparkSession.sparkContext
@@ -127,19 +128,19 @@ def benchmark_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     sent = context.broadcast((bits, [r["exact"] for r in asked.where("exact > 0").select("exact").distinct().collect()]))
     there = docs.select(F.col("doc_id").alias("id"), "text").dropna().mapInArrow(lambda b: _windows(b, sent), _WINDOW).drop("exact")
     size = asked.groupBy("id").agg(F.count_distinct("place").alias("size"))
-    item = asked.join(size, "id").select("window", F.col("id").alias("item_id"), F.col("place").alias("at"), F.col("slots").alias("asked"), "size")
+    item = asked.join(size, "id").select("window", F.col("id").alias("item_id"), F.col("place").alias("at"), F.col("slots").alias("asked"), "size", "exact")
     met = there.withColumnRenamed("id", "doc_id").join(item, "window")
     pairs = F.filter(F.arrays_zip("slots", "asked"), lambda x: x["slots"] != 0)
     # A passage is read along one diagonal: place in the document less place in the item.
     along = met.groupBy("doc_id", "item_id", (F.col("place") - F.col("at")).alias("shift")).agg(
-        F.collect_set("at").alias("places"), F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs"), F.first("size").alias("size")
+        F.collect_set("at").alias("places"), F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs"), F.first("size").alias("size"), F.first("exact").alias("exact")
     )
     names = F.filter("pairs", lambda x: x["slots"].bitwiseAND(1) == 1)
     kinds = lambda side: F.size(F.array_distinct(F.transform(names, lambda x: x[side])))
     consistent = (kinds("slots") == F.size(names)) & (kinds("asked") == F.size(names))
     changed = F.exists("pairs", lambda x: x["slots"] != x["asked"])
-    passages = along.where(consistent).select("doc_id", "item_id", "places", "size", changed.alias("changed"))
+    passages = along.where(consistent).select("doc_id", "item_id", "places", "size", "exact", changed.alias("changed"))
     found = passages.groupBy("doc_id", "item_id").agg(
-        (F.size(F.array_distinct(F.flatten(F.collect_list("places")))) / F.first("size")).alias("covered"), F.max("changed").alias("changed")
+        (F.size(F.array_distinct(F.flatten(F.collect_list("places")))) / F.first("size")).alias("covered"), F.max("changed").alias("changed"), F.max("exact").alias("exact")
     )
     return found.where(F.col("covered") >= COVERED)

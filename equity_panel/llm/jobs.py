@@ -55,7 +55,7 @@ def document_licences(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Group documents that share four fifths of their five-word shingles."""
-    return near_duplicates(read_table(spark, folder, "documents"))
+    return near_duplicates(read_table(spark, folder, "documents")).drop("copy", "group")
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:

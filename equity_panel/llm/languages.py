@@ -27,6 +27,8 @@ UNKNOWN = "und"
 SAMPLE, LEAST, EXCERPT = 3000, 50, 300
 TABLE, CHAIN = 1 << 16, 128
 STEPS, BATCH, RATE = 120, 256, 0.3
+#: Text bytes that a task looks at in one go, divided by the number of languages, for each of which every word has a score.
+STRETCH = 1 << 20
 #: A language's usual groups of letters make up this part of its texts; so many count as met in every text, as a few odd ones prove nothing.
 USUAL, GRANTED = 0.9, 10
 
@@ -180,7 +182,7 @@ def fit(docs: DataFrame) -> Model:
 
 def _predict(batches: Iterator[pa.RecordBatch], model) -> Iterator[pa.RecordBatch]:
     model = model.value
-    for part in (s for b in batches for s in slices(b, "text", 1 << 20)):
+    for part in (s for b in batches for s in slices(b, "text", STRETCH // max(1, len(model.languages)))):
         features = Features(part.column("text"))
         each, first = model.words(features)
         total = np.zeros((len(each) + 1, len(model.languages)))

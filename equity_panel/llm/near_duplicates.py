@@ -203,9 +203,10 @@ def _class_links(docs: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
 def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """Each row of docs (doc_id, text) with the group of near duplicates it is in.
 
-    Returns doc_id, n_shingles (distinct five-word shingles, A-Z in lower case)
-    and component_id, the smallest doc_id that links of at least percent
-    similarity reach from it. A text of one to four words is one shingle; a
+    Returns doc_id, n_shingles (distinct five-word shingles, A-Z in lower case),
+    component_id, the smallest doc_id that links of at least percent similarity
+    reach from it, copy, the text's xxhash64, and group, which tells groups apart
+    even if different texts share a doc_id, and is null outside of any. A text of one to four words is one shingle; a
     text without words, or null, has none and is its own group, as is every row
     without a doc_id. Rows that repeat a doc_id are returned as often. Only what
     is connected is computed: pairs inside a group are not all compared, so there
@@ -218,7 +219,8 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     first = valid.groupBy("class").agg(F.min("doc_id").alias("first")).join(found.withColumnRenamed("node", "class"), "class", "left")
     first = first.withColumn("component", F.coalesce("component", "class"))
     least = first.groupBy("component").agg(F.min("first").alias("component_id"))
-    named = first.join(least, "component").select("class", "component_id")
+    named = first.join(least, "component").select("class", "component", "component_id")
     out = rows.join(named, "class", "left")
-    alone = F.when(F.col("n_shingles") > 0, F.col("component_id"))
-    return out.select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce(alone, "doc_id")).alias("component_id"))
+    used = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
+    least = F.when(F.col("doc_id").isNotNull(), F.coalesce(F.when(used, F.col("component_id")), "doc_id"))
+    return out.select("doc_id", "n_shingles", least.alias("component_id"), "copy", F.when(used, F.col("component")).alias("group"))
