@@ -43,9 +43,11 @@ PERCENT = 80
 #: Documents looked at for shingles that are common everywhere, and how many of them must share one.
 SAMPLE, COMMON = 4000, 8
 #: How many times more members of a group lead in the next comparison.
-LEADING = 64
+LEADING = 8
 #: Numbers of 64 bits in the bit sketch of a whole set.
 WIDTH = 64
+#: Such numbers in the short sketch that travels with the parts.
+SHORT = 8
 #: Texts that are compared with one copy of another, about.
 COMPARED = 256
 #: Text bytes that a task looks at in one go.
@@ -79,9 +81,12 @@ def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in (s for b in batches for s in slices(b, "text", STRETCH)):
         found = [(len(s), _class(s), _bits(s)) for s in _sets(part)]
         sizes, classes, bits = zip(*found)
-        edges = pa.array(np.arange(len(found) + 1, dtype=np.int32) * WIDTH)
-        columns = [pa.array(sizes, pa.int64()), pa.array(classes, pa.int64()), pa.ListArray.from_arrays(edges, pa.array(np.concatenate(bits)))]
-        yield pa.record_batch([part.column("doc_id"), part.column("copy"), *columns], ["doc_id", "copy", "n_shingles", "class", "bits"])
+        # Bits folded onto each other are the bits of fewer hash values.
+        short = [np.bitwise_xor.reduce(b.reshape(-1, SHORT), 0) for b in bits]
+        edges = np.arange(len(found) + 1, dtype=np.int32)
+        lists = [pa.ListArray.from_arrays(pa.array(edges * width), pa.array(np.concatenate(b))) for width, b in ((WIDTH, bits), (SHORT, short))]
+        columns = [part.column("doc_id"), part.column("copy"), pa.array(sizes, pa.int64()), pa.array(classes, pa.int64()), *lists]
+        yield pa.record_batch(columns, ["doc_id", "copy", "n_shingles", "class", "bits", "short"])
 
 
 def _shingle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -171,25 +176,32 @@ def _class_links(docs: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
     parts = docs.select("text").mapInArrow(partial(_part_rows, percent=percent, common=common), "part long, class long")
     group = Window.partitionBy("part")
     shared = parts.select("*", F.min("class").over(group).alias("low"), F.max("class").over(group).alias("high"))
-    todo = stored(shared.where("low < high").select("part", "class", F.col("class").alias("component")).distinct(), "parts")
-    own = [F.min(F.struct("doc_id", "copy")).alias("one"), *(F.first(c).alias(c) for c in ("n_shingles", "bits"))]
+    todo = found_parts = stored(shared.where("low < high").select("part", "class", F.col("class").alias("component")).distinct(), "parts")
+    own = [F.min(F.struct("doc_id", "copy")).alias("one"), *(F.first(c).alias(c) for c in ("n_shingles", "bits", "short"))]
     classes = stored(rows.join(todo.select("class").distinct(), "class", "left_semi").groupBy("class").agg(*own), "classes")
     side = lambda name: classes.select(F.col("class").alias(name), F.struct("n_shingles", "bits").alias(f"{name}_set"))
     flipped = F.zip_with("left_set.bits", "right_set.bits", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
     differing = F.aggregate(flipped, F.lit(0), lambda total, x: total + x)
     alike = differing * (100 + percent) <= (F.col("left_set.n_shingles") + F.col("right_set.n_shingles")) * (100 - percent)
+    carried = ["part", "class", "n_shingles", "short"]
+    todo = stored(todo.join(classes.select("class", "n_shingles", "short"), "class").select(*carried, "component"), "parts")
+    discard(found_parts)
+    # The same bound on the short sketches, and one on the sizes, before any pair is made.
+    size = lambda name: F.col(f"{name}.n_shingles")
+    flips = sum((F.bit_count(F.col("one.short")[k].bitwiseXOR(F.col("other.short")[k])) for k in range(SHORT)), F.lit(0))
+    near = (flips * (100 + percent) <= (size("one") + size("other")) * (100 - percent)) & (100 * F.least(size("one"), size("other")) >= percent * F.greatest(size("one"), size("other")))
     links, leading = spark.createDataFrame([], "left long, right long"), 1
     while True:
         place = F.row_number().over(Window.partitionBy("part").orderBy("class"))
         leaders = stored(todo.withColumn("place", place).where(F.col("place") <= leading).drop("place"), "leaders")
         one, other = leaders.alias("one"), todo.alias("other")
         apart = (F.col("one.part") == F.col("other.part")) & (F.col("one.class") < F.col("other.class")) & (F.col("one.component") != F.col("other.component"))
-        pairs = one.join(other, apart).select(F.col("one.class").alias("left"), F.col("other.class").alias("right")).distinct()
+        pairs = one.join(other, apart & near).select(F.col("one.class").alias("left"), F.col("other.class").alias("right")).distinct()
         # Stored, so that Spark knows their number when it chooses how to look up the texts.
         pairs = stored(pairs.join(side("left"), "left").join(side("right"), "right").where(alike).select("left", "right"), "pairs")
         before, links = links, stored(links.unionByName(_links(pairs, classes, docs, percent)), "links")
         found = components(links)
-        rest = todo.join(leaders, ["part", "class"], "left_anti").select("part", "class").join(found.withColumnRenamed("node", "class"), "class", "left")
+        rest = todo.join(leaders, ["part", "class"], "left_anti").select(*carried).join(found.withColumnRenamed("node", "class"), "class", "left")
         rest = rest.withColumn("component", F.coalesce("component", "class"))
         open_ = rest.groupBy("part").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
         old, todo = todo, stored(rest.join(open_, "part", "left_semi"), "parts")
@@ -213,7 +225,7 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     is no list of similar pairs and no count of a document's links.
     """
     docs = docs.select("doc_id", "text", F.xxhash64("text").alias("copy"))
-    rows = stored(docs.mapInArrow(_summaries, "doc_id long, copy long, n_shingles long, class long, bits array<long>"), "summaries")
+    rows = stored(docs.mapInArrow(_summaries, "doc_id long, copy long, n_shingles long, class long, bits array<long>, short array<long>"), "summaries")
     valid = rows.where("doc_id is not null and n_shingles > 0")
     found = _class_links(docs.where("doc_id is not null"), valid, percent)
     first = valid.groupBy("class").agg(F.min("doc_id").alias("first")).join(found.withColumnRenamed("node", "class"), "class", "left")
