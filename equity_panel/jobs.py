@@ -22,8 +22,11 @@ from .plans import audits as A
 from .plans import daily as D
 from .plans import factors as FA
 from .plans import features as FE
+from .plans import forecast as FC
 from .plans import ingest as I
 from .plans import panel as P
+from .plans import point_in_time as PT
+from .plans import portfolios as PF
 from .plans import quality as Q
 from .plans import refresh as R
 from .plans import replay as RP
@@ -603,3 +606,49 @@ def refresh_failures(spark: SparkSession, folder: str) -> DataFrame:
             "window_end")
         out = f if out is None else out.unionByName(f)
     return out
+
+
+# ---------------------------------------------------------------------------
+# Backtests and forecasts
+
+
+def close_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored closes that disagree with market capitalisation per share."""
+    src = sources(folder)
+    res = _refresh(spark, folder, "price")
+    bars = L.price_bars(spark, src)
+    if res.start is not None:
+        bars = bars.where(F.col("trade_date").between(F.lit(res.start), F.lit(res.end)))
+    return A.close_reconciliation(res.table, bars, L.market_caps_raw(spark, src), L.fetch_requests(spark, src))
+
+
+def point_in_time_cross_section(spark: SparkSession, folder: str) -> DataFrame:
+    """Each month-end of 2024 as it was known on that day."""
+    return PT.cross_sections(spark, sources(folder), dt.date(2024, 1, 1), dt.date(2024, 12, 31), MARKET)
+
+
+def factor_classification(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stock's group by value, momentum, quality, low volatility and size, month by month."""
+    panel = materialize(clean_panel(spark, folder), "clean-panel")
+    return PF.classify(materialize(FA.month_end(panel), "cross-section"), panel)
+
+
+def factor_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily values of one monthly rebalanced portfolio per factor, and of the market."""
+    panel = materialize(clean_panel(spark, folder), "clean-panel")
+    groups = materialize(PF.classify(materialize(FA.month_end(panel), "cross-section"), panel), "groups")
+    return PF.backtest(groups, panel, L.market_days(spark, sources(folder)))
+
+
+def factor_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """Return, risk and worst loss of the factor portfolios next to the market."""
+    return PF.performance(materialize(factor_backtest(spark, folder), "backtest"))
+
+
+def next_return_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Forecasts of the next daily return from October 2024 on, by a model trained on the days before."""
+    rows = materialize(FC.features(clean_panel(spark, folder)), "features")
+    saved = new_scratch(spark, "next-return-model")
+    FC.train(rows).write().save(saved)
+    later = rows.where((F.col("date") >= F.lit(FC.SPLIT)) & F.col("target").isNotNull())
+    return FC.score(later, FC.PipelineModel.load(saved)).select("date", "ticker", F.col("target").alias("actual"), "predicted")

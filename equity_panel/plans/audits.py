@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import local_market_date, pad_ticker
 from ..operators.calendar import open_days
+from ..operators.dedupe import keep_last
 from .ingest import request_failures
 
 
@@ -170,3 +171,25 @@ def arrival_lateness(bars: DataFrame, requests: DataFrame) -> DataFrame:
         F.count_if(F.col("_run")).cast("long").alias("run_bars"),
         F.count_if(~F.col("_run")).cast("long").alias("live_bars"),
     )
+
+
+def close_reconciliation(prices: DataFrame, bars: DataFrame, caps: DataFrame, requests: DataFrame,
+                         tolerance: float = 0.5) -> DataFrame:
+    """Stored closes that differ from market capitalisation per share.
+
+    `bars` holds the landed rows of the stored range, so the last to arrive of a
+    key supplied its close. `from_refresh` tells closes that a refresh run sent from
+    live prices, which stay where the closing request failed.
+    """
+    key = ["date", "ticker"]
+    supplied = keep_last(bars.select("trade_date", "ticker", "batch_id", "seq"), ["trade_date", "ticker"])
+    latest = keep_last(caps, ["trade_date", "ticker"]).where("shares_out > 0")
+    implied = latest.select(F.col("trade_date").alias("date"), "ticker",
+                            (F.col("market_cap") / F.col("shares_out")).alias("implied_close"))
+    apart = prices.join(implied, key).where(F.abs(F.col("close") - F.col("implied_close")) > tolerance)
+    sent = refresh_batches(requests.where("dataset = 'price'")).select("batch_id", F.lit(True).alias("sent"))
+    return (
+        apart.join(supplied.withColumnRenamed("trade_date", "date"), key)
+        .join(sent, "batch_id", "left")
+        .select(*key, "close", "implied_close", F.coalesce("sent", F.lit(False)).alias("from_refresh"))
+    )

@@ -25,7 +25,7 @@ def duck(folder: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NaT:
         return None
     if isinstance(v, float):
         return None if math.isnan(v) else v
@@ -37,8 +37,6 @@ def _norm(v):
         v = v.tolist()
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
-    if v is pd.NaT:
-        return None
     try:
         if pd.isna(v):
             return None
