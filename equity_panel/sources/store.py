@@ -102,10 +102,7 @@ def _clustered(rows: DataFrame) -> DataFrame:
     """Rows sorted within each task by (month, ticker, date) before the write.
 
     The partitioned writer sorts by month anyway; adding ticker and date keeps
-    Parquet row-group statistics tight for ticker and date filters. Rows stay
-    where the plan put them (hashed by ticker after the returns window), so no
-    extra shuffle is added: a cold start writes one file per task and month,
-    and a daily refresh, which touches the current month, one per task.
+    Parquet row-group statistics tight for ticker and date filters.
     """
     if "ticker" not in rows.columns:
         return rows
@@ -145,8 +142,11 @@ def _note(spark: SparkSession, store: str, run_id: str, state: str, staged: str,
 
 def _overwrite(spark: SparkSession, staged: str, store: str, schema: T.StructType,
                overwrite: str) -> None:
+    # Gathered by month, so that a month gets files of a sensible size from however many
+    # tasks; Spark splits a large one. Sorted as in `_clustered`.
+    rows = spark.read.schema(_with_month_schema(schema)).parquet(staged).hint("rebalance", "month")
     (
-        spark.read.schema(_with_month_schema(schema)).parquet(staged)
+        _clustered(rows)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", overwrite)  # whatever the session says
         .partitionBy("month")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import os
 import tempfile
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from equity_panel import schema as S
 from equity_panel.functions.columns import pad_ticker
 from equity_panel.sources import sheets
-from equity_panel.sources.store import scan_store, scan_table
+from equity_panel.sources.store import scan_store, scan_table, write_months
 
 from .builders import d
 
@@ -113,3 +114,11 @@ def test_pandas_store_with_korean_names_and_nanosecond_dates(spark):
         (d("2024-01-02"), "005930", "가나전자", 72300, None),
         (d("2024-01-03"), "00104K", "다라", 1500, 1.5),
     ]
+
+
+def test_many_tasks_write_few_files(spark, tmp_path):
+    days = [(dt.date(2024, m, k), f"{t:06d}", "x", 1, 0.0) for m in (1, 2, 3) for k in range(1, 29) for t in range(5)]
+    rows = spark.createDataFrame(days, S.PRICE_STORE).repartition(20)
+    write_months(spark, rows, f"{tmp_path}/store", S.PRICE_STORE, f"{tmp_path}/staging")
+    stored = scan_store(spark, f"{tmp_path}/store", S.PRICE_STORE)
+    assert stored.count() == len(days) and len(stored.inputFiles()) == 3
