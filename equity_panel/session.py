@@ -14,7 +14,7 @@ SESSION_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.legacy.javaCharsets": "true",
     "spark.sql.sources.partitionOverwriteMode": "static",
-    # MIN/MAX/COUNT over a store answered from Parquet footers (the high-water mark).
+    # MIN, MAX and COUNT over whole files are answered from their Parquet footers.
     "spark.sql.parquet.aggregatePushdown": "true",
 }
 
