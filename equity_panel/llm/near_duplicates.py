@@ -31,7 +31,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .components import components
@@ -169,47 +169,54 @@ def _links(pairs: DataFrame, classes: DataFrame, docs: DataFrame, percent: int)
     return grouped.select("left", "right", "text").mapInArrow(partial(_similar, percent=percent), "left long, right long")
 
 
+def _may_be_alike(one: str, other: str, sketch: str, percent: int) -> Column:
+    """Whether the sizes and sketches of two sets allow the wanted similarity."""
+    sizes = [F.col(f"{name}.n_shingles") for name in (one, other)]
+    flips = F.zip_with(f"{one}.{sketch}", f"{other}.{sketch}", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    differing = F.aggregate(flips, F.lit(0), lambda total, x: total + x)
+    return (100 * F.least(*sizes) >= percent * F.greatest(*sizes)) & (differing * (100 + percent) <= (sizes[0] + sizes[1]) * (100 - percent))
+
+
+def _allowed(pairs: DataFrame, classes: DataFrame, sketch: str, percent: int) -> DataFrame:
+    """The pairs (left, right) that the sketches of both classes do not rule out."""
+    side = lambda name: classes.select(F.col("class").alias(name), F.struct("n_shingles", sketch).alias(f"{name}_set"))
+    both = pairs.join(side("left"), "left").join(side("right"), "right")
+    return both.where(_may_be_alike("left_set", "right_set", sketch, percent)).select("left", "right")
+
+
 def _class_links(docs: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
     """Links that connect all classes which chains of similar pairs connect."""
     spark = docs.sparkSession
     common = spark.sparkContext.broadcast(_common_shingles(docs))
     parts = docs.select("text").mapInArrow(partial(_part_rows, percent=percent, common=common), "part long, class long")
     group = Window.partitionBy("part")
-    shared = parts.select("*", F.min("class").over(group).alias("low"), F.max("class").over(group).alias("high"))
-    todo = found_parts = stored(shared.where("low < high").select("part", "class", F.col("class").alias("component")).distinct(), "parts")
+    span = lambda column: [F.min(column).over(group).alias("low"), F.max(column).over(group).alias("high")]
+    shared = parts.select("*", *span("class"), F.dense_rank().over(group.orderBy("class")).alias("place")).where("low < high")
+    todo = stored(shared.select("part", "class", "place", "low").distinct(), "parts")
     own = [F.min(F.struct("doc_id", "copy")).alias("one"), *(F.first(c).alias(c) for c in ("n_shingles", "bits", "short"))]
     classes = stored(rows.join(todo.select("class").distinct(), "class", "left_semi").groupBy("class").agg(*own), "classes")
-    side = lambda name: classes.select(F.col("class").alias(name), F.struct("n_shingles", "bits").alias(f"{name}_set"))
-    flipped = F.zip_with("left_set.bits", "right_set.bits", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
-    differing = F.aggregate(flipped, F.lit(0), lambda total, x: total + x)
-    alike = differing * (100 + percent) <= (F.col("left_set.n_shingles") + F.col("right_set.n_shingles")) * (100 - percent)
-    carried = ["part", "class", "n_shingles", "short"]
-    todo = stored(todo.join(classes.select("class", "n_shingles", "short"), "class").select(*carried, "component"), "parts")
-    discard(found_parts)
-    # The same bound on the short sketches, and one on the sizes, before any pair is made.
-    size = lambda name: F.col(f"{name}.n_shingles")
-    flips = sum((F.bit_count(F.col("one.short")[k].bitwiseXOR(F.col("other.short")[k])) for k in range(SHORT)), F.lit(0))
-    near = (flips * (100 + percent) <= (size("one") + size("other")) * (100 - percent)) & (100 * F.least(size("one"), size("other")) >= percent * F.greatest(size("one"), size("other")))
-    links, leading = spark.createDataFrame([], "left long, right long"), 1
+    # The first comparison needs no join: every member of a group meets the first one.
+    pairs = todo.where("low < class").select(F.col("low").alias("left"), F.col("class").alias("right")).distinct()
+    pairs = _allowed(pairs, classes, "short", percent)
+    links, first, last = spark.createDataFrame([], "left long, right long"), 0, 1
     while True:
-        place = F.row_number().over(Window.partitionBy("part").orderBy("class"))
-        leaders = stored(todo.withColumn("place", place).where(F.col("place") <= leading).drop("place"), "leaders")
-        one, other = leaders.alias("one"), todo.alias("other")
-        apart = (F.col("one.part") == F.col("other.part")) & (F.col("one.class") < F.col("other.class")) & (F.col("one.component") != F.col("other.component"))
-        pairs = one.join(other, apart & near).select(F.col("one.class").alias("left"), F.col("other.class").alias("right")).distinct()
-        # Stored, so that Spark knows their number when it chooses how to look up the texts.
-        pairs = stored(pairs.join(side("left"), "left").join(side("right"), "right").where(alike).select("left", "right"), "pairs")
+        # Stored, so that Spark knows their number when it chooses how to look up sketches and texts.
+        candidates = stored(pairs, "candidates")
+        pairs = stored(_allowed(candidates, classes, "bits", percent), "pairs")
         before, links = links, stored(links.unionByName(_links(pairs, classes, docs, percent)), "links")
-        found = components(links)
-        rest = todo.join(leaders, ["part", "class"], "left_anti").select(*carried).join(found.withColumnRenamed("node", "class"), "class", "left")
+        found = components(links).withColumnRenamed("node", "class")
+        rest = todo.where(F.col("place") > last).select("part", "class", "place").join(found, "class", "left")
         rest = rest.withColumn("component", F.coalesce("component", "class"))
-        open_ = rest.groupBy("part").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-        old, todo = todo, stored(rest.join(open_, "part", "left_semi"), "parts")
-        for copy in (old, leaders, pairs, *[before] * (leading > 1)):
+        rest = rest.select("*", *span("component")).where("low < high").drop("low", "high")
+        old, todo = todo, stored(rest.join(classes.select("class", "n_shingles", "short"), "class"), "parts")
+        for copy in (old, candidates, pairs, *[before] * (first > 0)):
             discard(copy)
-        leading *= LEADING
         if todo.isEmpty():
-            return found
+            return found.withColumnRenamed("class", "node")
+        first, last = last, last + (last - first) * LEADING
+        one, other = todo.where(F.col("place") <= last).alias("one"), todo.alias("other")
+        apart = (F.col("one.part") == F.col("other.part")) & (F.col("one.place") < F.col("other.place")) & (F.col("one.component") != F.col("other.component"))
+        pairs = one.join(other, apart & _may_be_alike("one", "other", "short", percent)).select(F.col("one.class").alias("left"), F.col("other.class").alias("right")).distinct()
 
 
 def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
