@@ -16,7 +16,7 @@ from equity_panel.llm.benchmarks import benchmark_leaks
 from equity_panel.llm.near_duplicates import near_duplicates
 from equity_panel.llm.packing import packed
 from equity_panel.llm.passages import without_repeats
-from equity_panel.llm.tables import discard, read_table, stored
+from equity_panel.llm.tables import discard, read_table, split_by_keys, stored
 
 #: The least part of a document's words that its language must have.
 LEAST_SHARE = 0.3
@@ -42,8 +42,11 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
     others = groups.join(first, "group").where(row != F.col("first")).select("doc_id", "copy").distinct()
     equal = groups.groupBy("doc_id", "copy").count().where("count > 1").select("doc_id", "copy")
     keyed = docs.withColumn("copy", F.xxhash64("text"))
-    single = keyed.join(stored(others.union(equal).distinct(), "copies"), ["doc_id", "copy"], "left_anti")
-    repeated = keyed.join(stored(equal.subtract(others), "equal"), ["doc_id", "copy"], "left_semi").dropDuplicates(["doc_id", "copy"])
+    copies = stored(others.union(equal).distinct(), "copies")
+    # Most texts are surely no copies and stay where they are.
+    possible, clear = split_by_keys(keyed, copies, ["doc_id", "copy"])
+    single = clear.unionByName(possible.join(copies, ["doc_id", "copy"], "left_anti"))
+    repeated = possible.join(stored(equal.subtract(others), "equal"), ["doc_id", "copy"], "left_semi").dropDuplicates(["doc_id", "copy"])
     return single.unionByName(repeated).select(docs.columns)
 
 

@@ -35,7 +35,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .components import components
-from .tables import discard, stored
+from .tables import discard, split_by_keys, stored
 from .words import Words, mix, slices, windows
 
 SHINGLE = 5
@@ -159,7 +159,8 @@ def _links(pairs: DataFrame, classes: DataFrame, docs: DataFrame, percent: int)
     """
     ends = stored(classes.join(pairs.select(F.explode(F.array("left", "right")).alias("class")), "class", "left_semi").select("class", "one.*"), "ends")
     # Rows that repeat a doc_id and its text are compared as often, with equal results.
-    texts = docs.join(ends, ["doc_id", "copy"]).select("class", "text")
+    wanted, _ = split_by_keys(docs, ends, ["doc_id", "copy"])
+    texts = wanted.join(ends, ["doc_id", "copy"]).select("class", "text")
     chunks = pairs.groupBy("left").agg((F.count("*") / COMPARED).cast("int").alias("chunks"))
     dealt = pairs.join(chunks, "left").select("left", "right", F.pmod(F.xxhash64("right"), F.col("chunks") + 1).alias("chunk"))
     others = dealt.join(texts, F.col("right") == F.col("class")).select("left", "chunk", "right", "text")

@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..sources.store import new_scratch
 
 
+#: Numbers of 64 bits in the table of marks that split_by_keys() broadcasts, at most.
+MARKS = 1 << 17
+
 #: Folder names of the copies that this process has made.
 _MADE: set[str] = set()
 
@@ -36,3 +40,19 @@ def discard(copy: DataFrame) -> None:
         if folder.rpartition("/")[2] in _MADE:
             path = spark._jvm.org.apache.hadoop.fs.Path(folder)
             path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def split_by_keys(df: DataFrame, keys: DataFrame, on: list[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows of df that may have a key of keys, and those that surely have none.
+
+    Only the first need a shuffle to be joined with keys, which spares most texts one
+    where few have a key. Each key marks a bit of a table of fixed size, so what is
+    broadcast does not grow with keys; with very many keys, more rows are in the first part.
+    Both parts have the columns of df. A null in a key counts as a value.
+    """
+    spot = F.xxhash64(*on)
+    word, bit = F.pmod(spot, F.lit(MARKS)).alias("_key_word"), F.shiftrightunsigned(spot, 58).cast("int").alias("_key_bit")
+    marks = keys.select(word, bit).groupBy("_key_word").agg(F.expr("bit_or(shiftleft(1L, _key_bit))").alias("_key_marks"))
+    looked_up = df.select("*", word, bit).join(F.broadcast(marks), "_key_word", "left")
+    marked = F.coalesce(F.getbit("_key_marks", F.col("_key_bit")) == 1, F.lit(False))
+    return looked_up.where(marked).select(df.columns), looked_up.where(~marked).select(df.columns)

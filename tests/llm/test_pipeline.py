@@ -7,6 +7,7 @@ import random
 import pytest
 
 import corpus_pipeline as pipeline
+from equity_panel.llm import tables
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, group string"
 
@@ -61,3 +62,15 @@ def test_the_whole_pipeline(spark, folder):
 def test_stages_take_empty_tables(spark, folder):
     for name, stage in pipeline.STAGES:
         assert stage(spark, table(spark, []), folder).count() == 0, name
+
+
+def test_rows_are_split_by_keys_without_losing_any(spark, monkeypatch):
+    monkeypatch.setattr(tables, "MARKS", 4)
+    rows = spark.createDataFrame([(i if i % 50 else None, str(i % 7)) for i in range(1000)], "doc_id long, text string")
+    keys = rows.where("doc_id % 9 = 0 or doc_id is null")
+    possible, clear = tables.split_by_keys(rows, keys, ["doc_id", "text"])
+    assert possible.columns == clear.columns == rows.columns
+    both = sorted(possible.union(clear).collect(), key=str)
+    assert both == sorted(rows.collect(), key=str)
+    assert clear.count() > 0 and clear.where("doc_id % 9 = 0 or doc_id is null").isEmpty()
+    assert tables.split_by_keys(rows, keys.limit(0), ["doc_id", "text"])[1].count() == 1000
