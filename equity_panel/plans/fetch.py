@@ -32,8 +32,6 @@ Provider = Callable[[DataFrame], DataFrame]
 ANSWER = "ticker STRING, date DATE, close BIGINT, error STRING"
 # Requests whose answers are landed together.
 WAVE = 500
-# Rows that one answer can have without meeting the numbers of the next one.
-_SPACING = 1 << 20
 
 
 def per_ticker(fetch: Callable, tasks: int | None = None) -> Provider:
@@ -111,7 +109,7 @@ def _land(asked: DataFrame, provider: Provider, landing: str, batch: int, start:
     place = F.row_number().over(Window.partitionBy("ticker").orderBy("date"))
     null = lambda kind: F.lit(None).cast(kind)
     bar = F.struct(
-        F.lit("bar").alias("kind"), (F.col("number") * _SPACING + F.col("place") - 1).cast("int").alias("seq"),
+        F.lit("bar").alias("kind"), (F.col("place") - 1).alias("seq"),
         F.current_timestamp().alias("received_at"), F.col("date").alias("trade_date"), F.col("name").alias("name"),
         F.col("close").cast("long").alias("close"), null("string").alias("dataset"), null("date").alias("window_start"),
         null("date").alias("window_end"), null("timestamp").alias("requested_at"), null("string").alias("error"),
@@ -126,7 +124,9 @@ def _land(asked: DataFrame, provider: Provider, landing: str, batch: int, start:
     )
     # The first row of an answer also stands for its request, so the provider is asked once.
     rows = F.filter(F.array(F.when(F.col("date").isNotNull(), bar), F.when(F.col("place") == 1, request)), lambda x: x.isNotNull())
-    landed = answers.withColumn("place", place).select(F.lit(batch).cast("long").alias("batch_id"), "ticker", F.explode(rows).alias("row"))
+    # Every answer has a batch_id of its own, greater than those of earlier waves, however many tickers are asked.
+    answer = (F.lit(batch << 32) + F.col("number")).cast("long").alias("batch_id")
+    landed = answers.withColumn("place", place).select(answer, "ticker", F.explode(rows).alias("row"))
     landed.select("batch_id", "ticker", "row.*").write.partitionBy("kind").parquet(f"{landing}/batch={batch}")
 
 

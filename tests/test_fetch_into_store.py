@@ -8,8 +8,10 @@ import os
 import pandas as pd
 import pytest
 
+from pyspark.sql import functions as F
+
 from equity_panel import schema as S
-from equity_panel.plans.fetch import fetch_into_store, per_ticker
+from equity_panel.plans.fetch import fetch_into_store, landed_sources, per_ticker
 from equity_panel.sources.store import scan_store
 
 from .builders import calendar, universe_row, write_tables
@@ -77,3 +79,15 @@ def test_a_provider_without_any_bars(spark, tmp_path):
     result = fetch_into_store(spark, src, per_ticker(fetch), f"{tmp_path}/store", f"{tmp_path}/landing", dt.date(2024, 1, 13), f"{tmp_path}/staging")
     assert result.status == "nothing_arrived" and result.table.count() == 0
     assert [tuple(r) for r in result.failures.collect()] == [("000001", "TimeoutError: made up")]
+
+
+def test_a_wave_of_thousands_of_tickers(spark, tmp_path):
+    tickers = [universe_row(f"{k:06}", f"Name {k}") for k in range(2100)]
+    _, src = write_tables(spark, ticker_universe=tickers, market_days=calendar("2024-01-01", "2024-01-31"))
+    # A made-up provider with two bars for each ticker.
+    days = F.explode(F.array(*(F.lit(dt.date(2024, 1, d)) for d in (10, 11)))).alias("date")
+    provider = lambda asked: asked.select("ticker", days, F.lit(7).cast("long").alias("close"), F.lit(None).cast("string").alias("error"))
+    result = fetch_into_store(spark, src, provider, f"{tmp_path}/store", f"{tmp_path}/landing", dt.date(2024, 1, 13), f"{tmp_path}/staging", wave=3000)
+    assert result.table.count() == 4200
+    bars = spark.read.schema(S.PRICE_BARS).parquet(landed_sources(spark, src, f"{tmp_path}/landing").price_bars)
+    assert bars.select("batch_id", "seq").distinct().count() == 4200
