@@ -28,15 +28,16 @@ def join_panel(prices: DataFrame, sectors: DataFrame, fundamentals: DataFrame,
                market_caps: DataFrame) -> DataFrame:
     """Left joins onto the price rows, then the 15 panel columns in order.
 
-    The sector map and the two fact tables are joined by key; Spark broadcasts
-    a side only when its measured size is under the broadcast threshold and
-    otherwise shuffles both on the key, which after keep-last holds at most one
-    row per (date, ticker).
+    Spark broadcasts the sector map if it is small. The two fact tables have
+    about as many rows as the prices and are always shuffled on the key, which
+    after keep-last holds at most one row per (date, ticker): Spark would judge
+    them by the size of their compressed files, and a broadcast table takes many
+    times that in every executor.
     """
     panel = (
         prices.join(sectors.select("ticker", "sector"), "ticker", "left")
-        .join(fundamentals.drop("name"), ["date", "ticker"], "left")
-        .join(market_caps.drop("name"), ["date", "ticker"], "left")
+        .join(fundamentals.drop("name").hint("merge"), ["date", "ticker"], "left")
+        .join(market_caps.drop("name").hint("merge"), ["date", "ticker"], "left")
     )
     return panel.select(*S.PANEL_COLUMNS)
 

@@ -9,6 +9,8 @@ import io
 import pytest
 
 from equity_panel import jobs
+from equity_panel import schema as S
+from equity_panel.plans.panel import join_panel
 
 ROW_JOBS = ["dedupe_keep_last", "daily_return", "build_panel", "scale_features",
             "scaler_fit_parameters", "factor_quintile_returns", "price_restatements",
@@ -44,3 +46,11 @@ def test_refresh_window_reaches_the_scan(spark, sf0001):
     # Only the columns the refresh needs are read from the bars.
     assert "ReadSchema: struct<batch_id:bigint,seq:int,trade_date:date,ticker:string,close:bigint>" in plan
     assert "WindowGroupLimit" in plan
+
+
+def test_fact_tables_of_the_panel_are_never_broadcast(spark):
+    # Small tables, which Spark would broadcast if it were left to choose.
+    value = lambda f: f"date_add(date'2024-01-01', cast(id as int)) as {f.name}" if f.name == "date" else f"cast(id as {f.dataType.simpleString()}) as {f.name}"
+    prices, fundamentals, caps = (spark.range(5).selectExpr(*map(value, t)) for t in (S.PRICE_STORE, S.FUNDAMENTAL_STORE, S.MARKET_CAP_STORE))
+    plan = join_panel(prices, prices.selectExpr("ticker", "name as sector"), fundamentals, caps)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("SortMergeJoin [date") == 2
