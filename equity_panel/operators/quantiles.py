@@ -27,20 +27,24 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..sources.store import materialize
+
 QUARTILES = (0.25, 0.5, 0.75)
 # Bracket half-width, in units of the sketch's relative rank error 1 / accuracy.
 MARGIN = 4
 
 
 def exact_quantiles(df: DataFrame, value: str, keys: Sequence[str],
-                    probs: Sequence[float] = QUARTILES, accuracy: int = 100000,
+                    probs: Sequence[float] = QUARTILES, accuracy: int = 5000,
                     prefix: str = "q") -> DataFrame:
     """One row per group of `keys` with at least one non-NULL `value`.
 
     Columns: the keys, `n` (non-NULL count) and `{prefix}{i}` for each p in
     `probs`, the quantile by linear interpolation between order statistics
     (numpy's default, so 1, 2, 4, 100 give quartiles 1.75, 3, 28). Groups of
-    every size take the passes described above.
+    every size take the passes described above. The sketches of all tasks meet
+    in one task for each group, which takes time in proportion to `accuracy`;
+    the brackets hold fewer rows the greater it is. The result depends on neither.
     """
     keys = list(keys)
     probs = list(probs)
@@ -50,10 +54,11 @@ def exact_quantiles(df: DataFrame, value: str, keys: Sequence[str],
     grid = []
     for p in probs:
         grid += [max(0.0, p - eps), min(1.0, p + eps)]
-    stats = x.groupBy(*keys).agg(
+    # Written once: two later steps read it, and its size is known to be small.
+    stats = materialize(x.groupBy(*keys).agg(
         F.count("*").alias("n"),
         F.percentile_approx("_x", grid, accuracy).alias("_grid"),
-    )
+    ), "sketches")
     lo_v = [F.col("_grid")[2 * i] for i in range(k)]
     hi_v = [F.col("_grid")[2 * i + 1] for i in range(k)]
 

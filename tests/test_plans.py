@@ -10,6 +10,7 @@ import pytest
 
 from equity_panel import jobs
 from equity_panel import schema as S
+from equity_panel.operators.quantiles import exact_quantiles
 from equity_panel.plans.panel import join_panel
 
 ROW_JOBS = ["dedupe_keep_last", "daily_return", "build_panel", "scale_features",
@@ -54,3 +55,8 @@ def test_fact_tables_of_the_panel_are_never_broadcast(spark):
     prices, fundamentals, caps = (spark.range(5).selectExpr(*map(value, t)) for t in (S.PRICE_STORE, S.FUNDAMENTAL_STORE, S.MARKET_CAP_STORE))
     plan = join_panel(prices, prices.selectExpr("ticker", "name as sector"), fundamentals, caps)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("SortMergeJoin [date") == 2
+
+
+def test_exact_quantiles_sketch_the_rows_once(spark):
+    rows = spark.range(1000).selectExpr("id % 3 as g", "cast(id as double) as x")
+    assert "percentile_approx" not in _plan(exact_quantiles(rows, "x", ["g"]))
