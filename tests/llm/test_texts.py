@@ -123,6 +123,25 @@ def test_packing_keeps_the_mixture(spark, count):
     assert all(abs(n / 2048 - 0.25) < 0.06 for n in full)
 
 
+def test_packing_owes_across_tasks(spark):
+    # More tokens than one task packs in one go, dealt unevenly: most parts of the table have one source only.
+    rows = [(k, "one two three four " * 20, "abc"[min(2, k // 10000)]) for k in range(40000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartitionByRange(8, "doc_id")
+    for shares, part in ((None, 0.25), ({"a": 0.6, "b": 0.2}, 0.6)):
+        pieces = packed(docs, shares=shares).select("doc_id", "length", "sequence_id", "offset").collect()
+        filled, given = Counter(), Counter()
+        for r in pieces:
+            filled[r.sequence_id] += r.length
+            given[r.sequence_id] += r.length * (r.doc_id < 10000)
+        last = max(filled)
+        assert sorted(filled) == list(range(last + 1)) and all(filled[s] == 2048 for s in range(last))
+        total = 0
+        for s in range(int(last * 0.25 / part) - 1):
+            # No more than one document is owed after any sequence.
+            total += given[s]
+            assert abs(total - part * 2048 * (s + 1)) <= 82
+
+
 def test_benchmark_items_with_other_names_and_numbers(spark):
     # Made-up questions.
     item = "Yesterday at noon the farmer Peter sold 12 kg of apples to his friend Anna and Peter gave her 3 more."
