@@ -59,8 +59,9 @@ def feature_sequences(vectors: DataFrame, length: int = 20) -> DataFrame:
     the first one by name counts. `steps` counts the vectors, fewer than `length` early in a
     ticker's history. A bounded row frame per ticker: no group is collected whole.
     """
-    listed = F.struct(F.col("sector").isNull(), "sector", "features")
-    daily = vectors.groupBy("date", "ticker").agg(F.min_by("features", listed).alias("features"))
+    # Dealt by ticker and sorted once, for both windows.
+    listed = Window.partitionBy("ticker", "date").orderBy(F.col("sector").isNull(), "sector", "features")
+    daily = vectors.repartition("ticker").withColumn("_place", F.row_number().over(listed)).where("_place = 1")
     frame = Window.partitionBy("ticker").orderBy("date").rowsBetween(-(length - 1), 0)
     seq = F.collect_list("features").over(frame)
     return daily.select("date", "ticker", seq.alias("sequence")).withColumn(

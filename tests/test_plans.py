@@ -11,6 +11,8 @@ import pytest
 from equity_panel import jobs
 from equity_panel import schema as S
 from equity_panel.operators.quantiles import exact_quantiles
+from equity_panel.operators.scaling import DEFAULT_SCALERS, scale
+from equity_panel.plans.features import feature_sequences
 from equity_panel.plans.panel import join_panel
 
 ROW_JOBS = ["dedupe_keep_last", "daily_return", "build_panel", "scale_features",
@@ -60,3 +62,14 @@ def test_fact_tables_of_the_panel_are_never_broadcast(spark):
 def test_exact_quantiles_sketch_the_rows_once(spark):
     rows = spark.range(1000).selectExpr("id % 3 as g", "cast(id as double) as x")
     assert "percentile_approx" not in _plan(exact_quantiles(rows, "x", ["g"]))
+
+
+def test_scaled_rows_are_not_shuffled_to_meet_small_statistics(spark):
+    rows = spark.range(1000).selectExpr("cast(id % 7 as string) as ticker", "cast(id % 3 as string) as sector", *(f"id + {k} as {s.source}" for k, s in enumerate(DEFAULT_SCALERS) if s.source not in {x.source for x in DEFAULT_SCALERS[:k]}))
+    assert "Exchange hashpartitioning" not in scale(rows)._jdf.queryExecution().executedPlan().toString()
+
+
+def test_sequences_sort_the_rows_of_a_ticker_once(spark):
+    vectors = spark.range(10).selectExpr("date_add(date'2024-01-01', cast(id as int)) as date", "cast(id as string) as ticker", "cast(id as string) as sector", "array(cast(id as double)) as features")
+    plan = feature_sequences(vectors)._jdf.queryExecution().executedPlan().toString()
+    assert "SortAggregate" not in plan and plan.count("Exchange hashpartitioning") == plan.count("Sort [") == 1
