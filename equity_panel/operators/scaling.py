@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.columns import log1p
+from ..sources.store import materialize
 from .quantiles import approx_quantiles, bounded_group_quantiles, exact_quantiles
 
 EPS = sys.float_info.epsilon
@@ -169,7 +170,8 @@ def fit(df: DataFrame, scalers: Sequence[Scaler], all_stats: bool = False,
                 table = table.join(wide, key, "left")
         elif grouping == "all":
             table = _one_row_frame(table)
-        out[grouping] = table
+        # Written once, so that Spark knows the size: the wide rows need no shuffle to meet a small table.
+        out[grouping] = table if grouping == "all" else materialize(table, f"{grouping}-statistics")
     return out
 
 
