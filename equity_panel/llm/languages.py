@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 from .words import Words, slices
 
 UNKNOWN = "und"
+#: Columns that with_languages() adds.
+NEW = ("lang_pred", "score", "shares", "familiar")
 #: Labelled documents to learn from, about this many in all but LEAST of each language, and the words of each that are used.
 SAMPLE, LEAST, EXCERPT = 3000, 50, 300
 TABLE, CHAIN = 1 << 16, 128
@@ -191,8 +193,8 @@ def _predict(batches: Iterator[pa.RecordBatch], model) -> Iterator[pa.RecordBatc
         shares = pa.array([dict(zip(model.languages, s)) for s in share.tolist()], pa.map_(pa.string(), pa.float64()))
         best = [model.languages[k] for k in share.argmax(1)] if model.languages else [UNKNOWN] * len(share)
         familiar = model.familiar(features, share.argmax(1)) if model.languages else np.zeros(len(share))
-        columns = [part.column("row"), pa.array(best, pa.string()), pa.array(share.max(1, initial=0)), shares, pa.array(familiar)]
-        yield pa.record_batch(columns, ["row", "lang_pred", "score", "shares", "familiar"])
+        columns = [pa.array(best, pa.string()), pa.array(share.max(1, initial=0)), shares, pa.array(familiar)]
+        yield pa.record_batch([*part.columns, *columns], [*part.schema.names, *NEW])
 
 
 def with_languages(docs: DataFrame, model: Model) -> DataFrame:
@@ -204,18 +206,12 @@ def with_languages(docs: DataFrame, model: Model) -> DataFrame:
     All columns of docs are kept, but for those named like the new ones. A text
     that is null or has no letter gets lang_pred und and the score 0.
     """
-    new = ("lang_pred", "score", "shares", "familiar")
-    names = [c for c in docs.columns if c not in new]
-    rows = docs.select("text", F.struct(*names).alias("row"))
-    share = F.lit(0.0)
-    schema = rows.select("row", F.lit("").alias("lang_pred"), share.alias("score"), F.create_map(F.lit(""), share).alias("shares"), share.alias("familiar")).schema
+    rows, share = docs.drop(*NEW), F.lit(0.0)
+    schema = rows.select("*", F.lit("").alias("lang_pred"), share.alias("score"), F.create_map(F.lit(""), share).alias("shares"), share.alias("familiar")).schema
     sent = docs.sparkSession.sparkContext.broadcast(model)
     found = rows.mapInArrow(lambda b: _predict(b, sent), schema)
-    letters = F.coalesce(F.col("row.text").rlike("\\p{L}"), F.lit(False))
-    return found.select(
-        "row.*",
-        F.when(letters, F.col("lang_pred")).otherwise(UNKNOWN).alias("lang_pred"),
-        F.when(letters, F.col("score")).otherwise(0.0).alias("score"),
-        "shares",
-        "familiar",
-    )
+    letters = F.coalesce(F.col("text").rlike("\\p{L}"), F.lit(False))
+    return found.withColumns({
+        "lang_pred": F.when(letters, F.col("lang_pred")).otherwise(UNKNOWN),
+        "score": F.when(letters, F.col("score")).otherwise(0.0),
+    })

@@ -7,6 +7,7 @@ batches with numpy, so no Python code runs per word.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from functools import cached_property, lru_cache
 
@@ -113,6 +114,13 @@ def windows(hashes: np.ndarray, length: int) -> np.ndarray:
     return mix(out)
 
 
+def release_memory() -> None:
+    """Give freed memory back to the machine; else a worker keeps the most it ever needed, also while it waits."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
 def slices(batch: pa.RecordBatch, column: str, size: int = 4 * SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The batch in runs of rows of about size text bytes, one row at least."""
     total = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False).astype(np.int64))
@@ -122,3 +130,4 @@ def slices(batch: pa.RecordBatch, column: str, size: int = 4 * SLICE_BYTES) -> I
         upto = max(at + 1, int(np.searchsorted(total, done + size, "right")))
         yield batch.slice(at, upto - at)
         at = upto
+    release_memory()

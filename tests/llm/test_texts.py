@@ -142,6 +142,13 @@ def test_packing_owes_across_tasks(spark):
             assert abs(total - part * 2048 * (s + 1)) <= 82
 
 
+def test_language_id_sends_each_text_once(spark):
+    docs = spark.range(3).selectExpr("id as doc_id", "cast(id as string) as text", "cast(null as string) as lang")
+    found = languages.with_languages(docs, languages.fit(docs))
+    assert found.columns == ["doc_id", "text", "lang", "lang_pred", "score", "shares", "familiar"]
+    assert "struct(" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_benchmark_items_with_other_names_and_numbers(spark):
     # Made-up questions.
     item = "Yesterday at noon the farmer Peter sold 12 kg of apples to his friend Anna and Peter gave her 3 more."
