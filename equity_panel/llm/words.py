@@ -121,7 +121,7 @@ def release_memory() -> None:
         trim(0)
 
 
-def slices(batch: pa.RecordBatch, column: str, size: int = 4 * SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch, column: str, size: int = SLICE_BYTES // 2) -> Iterator[pa.RecordBatch]:
     """The batch in runs of rows of about size text bytes, one row at least."""
     total = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False).astype(np.int64))
     at = 0

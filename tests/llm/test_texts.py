@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from corpus_pipeline import keep_known_languages
-from equity_panel.llm import languages, toxicity
+from equity_panel.llm import benchmarks, languages, toxicity
 from equity_panel.llm.articles import Page, with_article_text
 from equity_panel.llm.benchmarks import benchmark_leaks
 from equity_panel.llm.components import components
@@ -91,6 +92,18 @@ def test_near_duplicates_equal_a_comparison_of_all_pairs(documents):
     assert [r[2] for r in found if r[0] is None] == [None]
 
 
+def test_memory_for_benchmark_windows_does_not_grow_with_the_batch():
+    text = " ".join(f"word{k % 977}" for k in range(250))
+    batch = pa.record_batch([pa.array(range(4000)), pa.array([text] * 4000)], ["id", "text"])
+    sent = type("Sent", (), {"value": (np.zeros(benchmarks.BITS, bool), [1, 5])})
+    tracemalloc.start()
+    for _ in benchmarks._windows(iter([batch]), sent):
+        pass
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 120e6
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(k, k + 1) for k in range(30)] + [(100, k) for k in range(101, 140)] + [(7, 7)]
     found = {r.node: r.component for r in components(spark.createDataFrame(links, "left long, right long")).collect()}
