@@ -11,9 +11,11 @@ parts, and of any d + 1 parts taken by one common order they share one.
 * The number of parts depends on a size band (sizes from one power of four to
   the next); a set near the lower edge of its band also takes part in the next
   lower one, where smaller partners lie.
-* The order puts parts last that consist of shingles which a sample of documents
-  has often, such as a shared notice. That keeps unrelated documents apart, and
-  has no influence on the result.
+* The order puts rare parts first, and those last that consist of shingles which
+  many documents have, such as a shared notice. That keeps unrelated documents
+  apart, and has no influence on the result. Shingles are counted in a fixed part
+  of all documents, so that groups of unrelated documents do not grow with their
+  number.
 * Texts with equal sets are one class and take part once.
 * Within a group of classes that share a part, the first is compared with all
   others, and linked ones need no further comparison. Only groups that are not
@@ -40,8 +42,10 @@ from .words import Words, mix, slices, windows
 
 SHINGLE = 5
 PERCENT = 80
-#: Documents looked at for shingles that are common everywhere, and how many of them must share one.
-SAMPLE, COMMON = 4000, 8
+#: Documents looked at for common shingles: this part of them, and SAMPLE at least. COMMON of these must share one.
+LOOKED_AT, SAMPLE, COMMON = 1 / 16, 4000, 4
+#: Places of the table that tells how common a shingle is; those that share one count as equally common.
+SPOTS = 1 << 22
 #: How many times more members of a group lead in the next comparison.
 LEADING = 8
 #: Numbers of 64 bits in the bit sketch of a whole set.
@@ -50,8 +54,6 @@ WIDTH = 64
 SHORT = 8
 #: Texts that are compared with one copy of another, about.
 COMPARED = 256
-#: Text bytes that a task looks at in one go.
-STRETCH = 2 << 20
 
 
 def _sets(part: pa.RecordBatch) -> Iterator[np.ndarray]:
@@ -78,7 +80,7 @@ def _bits(shingles: np.ndarray) -> np.ndarray:
 
 
 def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part in (s for b in batches for s in slices(b, "text", STRETCH)):
+    for part in (s for b in batches for s in slices(b, "text")):
         found = [(len(s), _class(s), _bits(s)) for s in _sets(part)]
         sizes, classes, bits = zip(*found)
         # Bits folded onto each other are the bits of fewer hash values.
@@ -90,14 +92,14 @@ def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _shingle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part in (s for b in batches for s in slices(b, "text", STRETCH)):
+    for part in (s for b in batches for s in slices(b, "text")):
         yield pa.record_batch([pa.array(np.concatenate(list(_sets(part))).view(np.int64))], ["shingle"])
 
 
 def _similar(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     """The pairs whose sets are alike. The text of left comes first, then that of each right."""
     first = np.zeros(0, np.uint64)
-    for part in (s for b in batches for s in slices(b, "text", STRETCH)):
+    for part in (s for b in batches for s in slices(b, "text")):
         found = []
         for left, right, shingles in zip(part.column("left").to_pylist(), part.column("right").to_pylist(), _sets(part)):
             if right is None:
@@ -118,24 +120,23 @@ def _parts(shingles: np.ndarray, common: np.ndarray, band: int, percent: int) ->
     edges = np.flatnonzero(np.r_[True, np.diff(part[order]) > 0])
     number = part[order][edges]
     token = mix(np.bitwise_xor.reduceat(shingles[order], edges) ^ mix(number + np.uint64(band << 32)))
-    last = np.logical_and.reduceat(common[order], edges).astype(np.int8)
+    last = np.minimum.reduceat(common[order], edges)
     if len(token) < wanted:
         empty = np.setdiff1d(np.arange(count, dtype=np.uint64), number)
         token = np.r_[token, mix(mix(empty + np.uint64(band << 32)))]
-        last = np.r_[last, np.full(len(empty), 2, np.int8)]
+        last = np.r_[last, np.full(len(empty), 255, np.uint8)]
     return token[np.lexsort((token, last))[:wanted]]
 
 
 def _part_rows(batches: Iterator[pa.RecordBatch], percent: int, common) -> Iterator[pa.RecordBatch]:
     known, seen = common.value, set()
-    for part in (s for b in batches for s in slices(b, "text", STRETCH)):
+    for part in (s for b in batches for s in slices(b, "text")):
         tokens, classes = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
         for shingles in _sets(part):
             if not len(shingles) or (name := _class(shingles)) in seen:
                 continue
             seen.add(name)
-            at = np.searchsorted(known, shingles)
-            often = known[np.minimum(at, len(known) - 1)] == shingles if len(known) else np.zeros(len(shingles), bool)
+            often = known[(shingles % np.uint64(SPOTS)).astype(np.int64)]
             band = 4 ** ((len(shingles).bit_length() - 1) // 2)
             tokens.append(_parts(shingles, often, band, percent))
             if band > 1 and -(-len(shingles) * percent // 100) < band:
@@ -145,10 +146,13 @@ def _part_rows(batches: Iterator[pa.RecordBatch], percent: int, common) -> Itera
 
 
 def _common_shingles(docs: DataFrame) -> np.ndarray:
-    """Shingles that many of a bounded sample of documents share, sorted."""
-    sample = docs.sample(min(1.0, SAMPLE / max(1, docs.count())), seed=1).select("text")
+    """How common shingles are, by their hash modulo SPOTS: 0 if rare, and 1 more for each doubling of their number."""
+    sample = docs.sample(min(1.0, max(LOOKED_AT, SAMPLE / max(1, docs.count()))), seed=1).select("text")
     often = sample.mapInArrow(_shingle_rows, "shingle long").groupBy("shingle").count().where(F.col("count") >= COMMON)
-    return np.sort(often.select("shingle").toPandas()["shingle"].to_numpy(np.int64).view(np.uint64))
+    spots = often.groupBy(F.pmod("shingle", F.lit(SPOTS)).cast("int").alias("spot")).agg(F.max(F.log2("count")).cast("int").alias("level")).toPandas()
+    levels = np.zeros(SPOTS, np.uint8)
+    levels[spots["spot"].to_numpy(np.int64)] = spots["level"].to_numpy(np.int64)
+    return levels
 
 
 def _links(pairs: DataFrame, classes: DataFrame, docs: DataFrame, percent: int) -> DataFrame:

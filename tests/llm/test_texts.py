@@ -6,6 +6,7 @@ import random
 import re
 import tracemalloc
 from collections import Counter
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from corpus_pipeline import keep_known_languages
-from equity_panel.llm import benchmarks, languages, toxicity
+from equity_panel.llm import benchmarks, languages, near_duplicates as alike, toxicity
 from equity_panel.llm.articles import Page, with_article_text
 from equity_panel.llm.benchmarks import benchmark_leaks
 from equity_panel.llm.components import components
@@ -92,6 +93,18 @@ def test_near_duplicates_equal_a_comparison_of_all_pairs(documents):
     assert [r[2] for r in found if r[0] is None] == [None]
 
 
+def test_a_notice_in_few_of_many_documents_is_no_part_of_theirs_that_is_compared(spark, monkeypatch):
+    monkeypatch.setattr(alike, "SAMPLE", 100)
+    rng = random.Random(3)
+    words = lambda n: [f"w{rng.randrange(10**9)}" for _ in range(n)]
+    notices = [words(30) for _ in range(20)]
+    docs = spark.createDataFrame([(" ".join(words(60) + notices[k % 20]),) for k in range(3200)], "text string")
+    common = spark.sparkContext.broadcast(alike._common_shingles(docs))
+    parts = docs.mapInArrow(partial(alike._part_rows, percent=80, common=common), "part long, class long")
+    # Each notice is in 160 documents.
+    assert parts.groupBy("part").count().agg(F.max("count")).first()[0] < 16
+
+
 def test_memory_for_benchmark_windows_does_not_grow_with_the_batch():
     text = " ".join(f"word{k % 977}" for k in range(250))
     batch = pa.record_batch([pa.array(range(4000)), pa.array([text] * 4000)], ["id", "text"])
