@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .tables import map_texts
 from .words import LOWER, Words, slices, windows
 
 WINDOW = 8
@@ -121,12 +122,12 @@ def benchmark_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     Texts without words and null texts or ids match nothing; repeated rows count once.
     """
     context = docs.sparkSession.sparkContext
-    asked = items.select(F.col("item_id").alias("id"), "text").dropna().mapInArrow(_windows, _WINDOW).dropDuplicates(["id", "place", "window"])
+    asked = map_texts(items.select(F.col("item_id").alias("id"), "text").dropna(), _windows, _WINDOW).dropDuplicates(["id", "place", "window"])
     bits = np.zeros(BITS, bool)
     marked = asked.select(F.pmod(F.col("window"), F.lit(BITS)).cast("int").alias("bit")).distinct().toPandas()["bit"]
     bits[marked.to_numpy(np.int64)] = True
     sent = context.broadcast((bits, [r["exact"] for r in asked.where("exact > 0").select("exact").distinct().collect()]))
-    there = docs.select(F.col("doc_id").alias("id"), "text").dropna().mapInArrow(lambda b: _windows(b, sent), _WINDOW).drop("exact")
+    there = map_texts(docs.select(F.col("doc_id").alias("id"), "text").dropna(), lambda b: _windows(b, sent), _WINDOW).drop("exact")
     size = asked.groupBy("id").agg(F.count_distinct("place").alias("size"))
     item = asked.join(size, "id").select("window", F.col("id").alias("item_id"), F.col("place").alias("at"), F.col("slots").alias("asked"), "size", "exact")
     met = there.withColumnRenamed("id", "doc_id").join(item, "window")

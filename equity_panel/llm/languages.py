@@ -20,6 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .tables import map_texts
 from .words import Words, slices
 
 UNKNOWN = "und"
@@ -209,7 +210,7 @@ def with_languages(docs: DataFrame, model: Model) -> DataFrame:
     rows, share = docs.drop(*NEW), F.lit(0.0)
     schema = rows.select("*", F.lit("").alias("lang_pred"), share.alias("score"), F.create_map(F.lit(""), share).alias("shares"), share.alias("familiar")).schema
     sent = docs.sparkSession.sparkContext.broadcast(model)
-    found = rows.mapInArrow(lambda b: _predict(b, sent), schema)
+    found = map_texts(rows, lambda b: _predict(b, sent), schema)
     letters = F.coalesce(F.col("text").rlike("\\p{L}"), F.lit(False))
     return found.withColumns({
         "lang_pred": F.when(letters, F.col("lang_pred")).otherwise(UNKNOWN),

@@ -37,7 +37,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .components import components
-from .tables import discard, split_by_keys, stored
+from .tables import discard, map_texts, split_by_keys, stored
 from .words import Words, mix, slices, windows
 
 SHINGLE = 5
@@ -148,7 +148,7 @@ def _part_rows(batches: Iterator[pa.RecordBatch], percent: int, common) -> Itera
 def _common_shingles(docs: DataFrame) -> np.ndarray:
     """How common shingles are, by their hash modulo SPOTS: 0 if rare, and 1 more for each doubling of their number."""
     sample = docs.sample(min(1.0, max(LOOKED_AT, SAMPLE / max(1, docs.count()))), seed=1).select("text")
-    often = sample.mapInArrow(_shingle_rows, "shingle long").groupBy("shingle").count().where(F.col("count") >= COMMON)
+    often = map_texts(sample, _shingle_rows, "shingle long").groupBy("shingle").count().where(F.col("count") >= COMMON)
     spots = often.groupBy(F.pmod("shingle", F.lit(SPOTS)).cast("int").alias("spot")).agg(F.max(F.log2("count")).cast("int").alias("level")).toPandas()
     levels = np.zeros(SPOTS, np.uint8)
     levels[spots["spot"].to_numpy(np.int64)] = spots["level"].to_numpy(np.int64)
@@ -171,7 +171,7 @@ def _links(pairs: DataFrame, classes: DataFrame, docs: DataFrame, percent: int)
     firsts = dealt.select("left", "chunk").distinct().join(texts, F.col("left") == F.col("class"))
     both = others.unionByName(firsts.select("left", "chunk", F.lit(None).cast("long").alias("right"), "text"))
     grouped = both.repartition("left", "chunk").sortWithinPartitions("left", "chunk", F.col("right").asc_nulls_first())
-    return grouped.select("left", "right", "text").mapInArrow(partial(_similar, percent=percent), "left long, right long")
+    return map_texts(grouped.select("left", "right", "text"), partial(_similar, percent=percent), "left long, right long")
 
 
 def _may_be_alike(one: str, other: str, sketch: str, percent: int) -> Column:
@@ -193,7 +193,7 @@ def _class_links(docs: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
     """Links that connect all classes which chains of similar pairs connect."""
     spark = docs.sparkSession
     common = spark.sparkContext.broadcast(_common_shingles(docs))
-    parts = docs.select("text").mapInArrow(partial(_part_rows, percent=percent, common=common), "part long, class long")
+    parts = map_texts(docs.select("text"), partial(_part_rows, percent=percent, common=common), "part long, class long")
     group = Window.partitionBy("part")
     span = lambda column: [F.min(column).over(group).alias("low"), F.max(column).over(group).alias("high")]
     shared = parts.select("*", *span("class"), F.dense_rank().over(group.orderBy("class")).alias("place")).where("low < high")
@@ -237,7 +237,7 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     is no list of similar pairs and no count of a document's links.
     """
     docs = docs.select("doc_id", "text", F.xxhash64("text").alias("copy"))
-    rows = stored(docs.mapInArrow(_summaries, "doc_id long, copy long, n_shingles long, class long, bits array<long>, short array<long>"), "summaries")
+    rows = stored(map_texts(docs, _summaries, "doc_id long, copy long, n_shingles long, class long, bits array<long>, short array<long>"), "summaries")
     valid = rows.where("doc_id is not null and n_shingles > 0")
     found = _class_links(docs.where("doc_id is not null"), valid, percent)
     first = valid.groupBy("class").agg(F.min("doc_id").alias("first")).join(found.withColumnRenamed("node", "class"), "class", "left")

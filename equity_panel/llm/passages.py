@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .tables import stored
+from .tables import map_texts, stored
 from .words import WORD_BASE, Words, mix, powers, slices, windows
 
 LENGTH = 50
@@ -145,7 +145,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     Returns doc_id, copy and spans, an array of (start, stop), for documents that have any.
     """
-    stretches = docs.mapInArrow(partial(_stretches, length=length), _STRETCH)
+    stretches = map_texts(docs, partial(_stretches, length=length), _STRETCH)
     shared = (
         stretches.groupBy("run")
         .agg(
@@ -159,7 +159,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     met = stored(stretches.join(shared, "run").where("differs or doc_id > earliest").drop("run", "content"), "stretches")
     span = F.struct("start", "stop")
     edges = met.where("differs").groupBy("doc_id", "copy").agg(F.collect_set(span).alias("spans"))
-    full = stored(docs.join(edges, ["doc_id", "copy"]).mapInArrow(partial(_full_windows, length=length), _WINDOW), "windows")
+    full = stored(map_texts(docs.join(edges, ["doc_id", "copy"]), partial(_full_windows, length=length), _WINDOW), "windows")
     first = full.groupBy("left", "right").agg(F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest"))
     later = full.join(first.where("earliest < latest"), ["left", "right"]).where("doc_id > earliest")
     return (
@@ -187,6 +187,6 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     rows = docs.select("text", F.xxhash64("text").alias("copy"), "doc_id", F.struct(*rest).alias("row"))
     joined = rows.join(spans, ["doc_id", "copy"], "left").select("row", "text", "spans")
     schema = joined.select("row", "text", F.lit(0).cast("long").alias("n_words"), F.lit(0).cast("long").alias("n_removed")).schema
-    cut = joined.mapInArrow(_cut, schema)
+    cut = map_texts(joined, _cut, schema)
     columns = [F.col(f"row.`{c}`").alias(c) if c in rest else F.col(c) for c in docs.columns if c not in ("n_words", "n_removed")]
     return cut.select(*columns, "n_words", "n_removed")

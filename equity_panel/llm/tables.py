@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,9 @@ from ..sources.store import new_scratch
 #: Numbers of 64 bits in the table of marks that split_by_keys() broadcasts, at most.
 MARKS = 1 << 17
 
+#: Bytes of rows that go to a Python worker at once, about. Spark and the worker both hold them, some of them more than once.
+BATCH_BYTES = 2 << 20
+
 #: Folder names of the copies that this process has made.
 _MADE: set[str] = set()
 
@@ -19,6 +24,15 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def map_texts(df: DataFrame, function: Callable, schema: object) -> DataFrame:
+    """df.mapInArrow() in batches of BATCH_BYTES, as ten thousand long texts in one take much memory.
+
+    The session keeps this size. function must not depend on where batches end.
+    """
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+    return df.mapInArrow(function, schema)
+
+
 def stored(df: DataFrame, label: str) -> DataFrame:
     """Write df once and read it back, so that a lost executor never recomputes it.
 

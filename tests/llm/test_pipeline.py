@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline as pipeline
 from equity_panel.llm import tables
@@ -37,6 +39,14 @@ def test_repeated_passages_are_cut(spark):
     assert {r.doc_id: (r.text, r.n_chars) for r in kept} == {1: (shared, len(shared)), 2: ("before it after it", 18), 4: (None, None)}
 
 
+def test_long_texts_go_to_workers_in_small_batches(spark):
+    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    pipeline.cut_repeats(spark, table(spark, [(1, words(8, 60))]), "").collect()
+    long = spark.range(0, 40, numPartitions=1).select(F.repeat(F.lit("word "), 100_000).alias("text"))
+    sizes = long.mapInArrow(lambda batches: (pa.record_batch([pa.array([b.nbytes])], ["size"]) for b in batches), "size long").collect()
+    assert sum(r["size"] for r in sizes) >= 20_000_000 and max(r["size"] for r in sizes) < 4_000_000
+
+
 @pytest.fixture
 def folder(spark, tmp_path):
     # A made-up benchmark; its second item stands in many texts.
