@@ -89,8 +89,14 @@ def size_ranks(cross_section: DataFrame) -> DataFrame:
     )
 
 
-def low_volatility(clean_panel: DataFrame, length: int = 60) -> DataFrame:
-    """Sample deviation of the last `length` daily returns, once a ticker has that many."""
+def low_volatility(clean_panel: DataFrame, length: int = 60, month_ends: bool = False) -> DataFrame:
+    """Sample deviation of the last `length` daily returns, once a ticker has that many.
+
+    With `month_ends`, only for each ticker's last day of a month, which spares the
+    deviations of all other days.
+    """
+    if month_ends:
+        return _month_end_volatility(clean_panel, length)
     c = daily_rows(clean_panel)
     w = Window.partitionBy("ticker").orderBy("date")
     frame = w.rowsBetween(-(length - 1), 0)
@@ -103,6 +109,18 @@ def low_volatility(clean_panel: DataFrame, length: int = 60) -> DataFrame:
     )
 
 
+def _month_end_volatility(clean_panel: DataFrame, length: int) -> DataFrame:
+    # Rows that repeat a day for a second sector are equal in these columns.
+    day = F.struct("date", "return_pct")
+    history = clean_panel.groupBy("ticker").agg(F.sort_array(F.collect_set(day)).alias("days")).where(F.size("days") >= length)
+    month = lambda place: month_start(F.get("days", place)["date"])
+    # The n-th day is the last of its month if the next one has another month, or is missing.
+    ends = F.filter(F.sequence(F.lit(length), F.size("days")), lambda n: ~month(n - 1).eqNullSafe(month(n)))
+    spans = F.transform(ends, lambda n: F.struct(F.get("days", n - 1)["date"].alias("date"), F.slice("days", n - length + 1, length).alias("last")))
+    each = history.select("ticker", F.explode(spans).alias("span")).select("ticker", "span.date", F.explode("span.last.return_pct").alias("return_pct"))
+    return each.groupBy("date", "ticker").agg(F.stddev_samp("return_pct").alias("vol_60"))
+
+
 def quality(cross_section: DataFrame, growth_months: int = 3, stability_months: int = 6
             ) -> DataFrame:
     """Return on equity and stability of earnings growth, with a combined score.

@@ -34,7 +34,7 @@ def classify(cross_section: DataFrame, clean_panel: DataFrame) -> DataFrame:
         cross_section.select(*key, "date", F.when(F.col("pbr") > 0, F.col("pbr")).alias("pbr"), "market_cap")
         .join(momentum(cross_section).select(*key, "mom_6m"), key, "left")
         .join(quality(cross_section).select(*key, "quality_score"), key, "left")
-        .join(low_volatility(clean_panel), ["date", "ticker"], "left")
+        .join(low_volatility(clean_panel, month_ends=True), ["date", "ticker"], "left")
     )
     return scored.select(*key, *(_group(*how).cast("int").alias(f"{name}_group") for name, how in FACTORS.items()))
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from equity_panel import schema as S
 from equity_panel.plans import audits, forecast, portfolios
+from equity_panel.plans.factors import low_volatility
 from equity_panel.plans.point_in_time import cross_sections
 
 from .builders import bar, calendar, d, ts, universe_row, write_tables
@@ -68,6 +69,20 @@ def test_groups_are_filled_from_the_best_score_on(spark):
     assert all(r.momentum_group is None and r.low_volatility_group is None for r in found.values())
 
 
+def test_deviations_of_month_ends_are_those_of_all_days(spark):
+    rows = [(d("2024-01-01") + dt.timedelta(k), t, s, None if k % 17 == 3 else (k * k * step % 13) / 100)
+            for t, days, step in (("A", 150, 1), ("B", 60, 2), ("C", 59, 3), ("D", 140, 0)) for k in range(days) if (t, k // 25) != ("A", 4) for s in ("x", "y")]
+    prices = spark.createDataFrame(rows, "date date, ticker string, sector string, return_pct double")
+    every = {(r.ticker, r.date): r.vol_60 for r in low_volatility(prices).collect()}
+    last = {(t, max(x.date for x in prices.collect() if x.ticker == t and x.date.month == m)) for t, m in {(r[1], r[0].month) for r in rows}}
+    found = low_volatility(prices, month_ends=True)
+    assert {(r.ticker, r.date): r.vol_60 for r in found.collect()} == pytest.approx({k: v for k, v in every.items() if k in last}, abs=1e-12)
+    # Groups need month-ends only, so no deviation slides along all days.
+    cross = spark.createDataFrame([], "month date, ticker string, date date, close long, market_cap long, per double, pbr double, eps long, bps long")
+    assert "RowFrame, -59" not in portfolios.classify(cross, prices)._jdf.queryExecution().analyzed().toString()
+    assert "RowFrame, -59" in low_volatility(prices)._jdf.queryExecution().analyzed().toString()
+
+
 def test_later_arrivals_never_change_a_cross_section(spark):
     tickers = [universe_row("000001", "One"), universe_row("000002", "Two", listed="2024-02-10"), universe_row("000003", "Out")]
     request = lambda batch, name, at: (batch, name, "000001", d("2024-01-01"), d("2024-01-31"), ts(at), None, ["x"])
