@@ -11,8 +11,11 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -76,16 +79,18 @@ class Stores:
 
 def refresh_all(spark: SparkSession, src: L.MarketSources, as_of: dt.date,
                 folder: str | None = None, markets: Sequence[str] = ("KOSPI",)) -> Stores:
-    """Refreshes prices, fundamentals and market caps in turn under `folder`.
+    """Refreshes prices, fundamentals and market caps side by side under `folder`.
 
     A new folder means a cold start; an existing one continues from its marks.
+    No store depends on another, so the short steps of one fill the cores that
+    another leaves idle. If one fails, the others are still finished.
     """
     folder = folder or new_scratch(spark, "stores")
-    results = {}
-    for name, ds in DATASETS.items():
-        results[name] = refresh(spark, src, ds, f"{folder}/{name}", as_of,
+    load = lambda name: refresh(spark, src, DATASETS[name], f"{folder}/{name}", as_of,
                                 f"{folder}/_staging", markets)
-    return Stores(folder, results)
+    with ThreadPoolExecutor(len(DATASETS)) as pool:
+        loads = {name: pool.submit(inheritable_thread_target(partial(load, name))) for name in DATASETS}
+    return Stores(folder, {name: done.result() for name, done in loads.items()})
 
 
 def panel_from_stores(spark: SparkSession, src: L.MarketSources, stores: Stores) -> DataFrame:

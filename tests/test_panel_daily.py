@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 
 import pytest
 
@@ -61,6 +62,13 @@ def test_clean_keeps_gaps_and_zero_fills_returns(spark):
     assert counts.total_nulls == 12
 
 
+def test_the_three_stores_are_loaded_side_by_side(spark, monkeypatch):
+    together = threading.Barrier(3, timeout=20)
+    monkeypatch.setattr(P, "refresh", lambda spark, src, ds, store, *rest: (together.wait() >= 0, ds.name, store))
+    stores = P.refresh_all(spark, None, d("2024-01-31"), "stores")
+    assert stores.results == {name: (True, name, f"stores/{name}") for name in ("price", "fundamental", "market_cap")}
+
+
 def test_after_close_job_is_idempotent(spark):
     bars = [bar(1, i, day, t, 100 + i)
             for i, (day, t) in enumerate([("2024-01-02", "000001"), ("2024-01-03", "000001"),
